@@ -2,9 +2,15 @@
 
 from __future__ import annotations
 
+import datetime
 import math
 import os
 import tempfile
+import time
+
+# Spark hands timestamps to Python in the process's local zone; pin it to UTC.
+os.environ["TZ"] = "UTC"
+time.tzset()
 
 import pytest
 
@@ -48,6 +54,8 @@ def duck(root: str):
 
 
 def _norm(v, digits: int):
+    if isinstance(v, datetime.datetime) and v.tzinfo is not None:
+        return v.astimezone(datetime.timezone.utc).replace(tzinfo=None)
     if isinstance(v, float):
         if math.isnan(v):
             return None
