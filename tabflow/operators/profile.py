@@ -170,27 +170,55 @@ def box_stats(wv: DataFrame, group_cols: list[str]) -> DataFrame:
 def correlation_matrix(numbers: DataFrame, columns: list[str]) -> DataFrame:
     """Pearson r for every ordered pair of columns over rows where both are present.
 
-    One aggregate computes ``regr_count``/``regr_sxx``/``regr_syy``/``regr_sxy`` for each
-    unordered pair; r is NULL when a column is constant over the pair's rows or n < 2.
+    Rows are grouped by their NULL pattern (which columns are missing); one aggregate computes,
+    per pattern, the row count and the sums of every column, square and pairwise product.  A
+    pair's statistics are the sums over the patterns where both columns are present, so the
+    data is scanned once and only one small row per NULL pattern reaches the driver.
+    r is NULL when n < 2 or either column is constant over the pair's rows.
     """
-    aggs, pairs = [], []
+    import numpy as np
+
+    k = len(columns)
+    mask = reduce(lambda a, b: a + b, [F.when(F.col(c).isNull(), F.lit(1 << i)).otherwise(F.lit(0))
+                                       for i, c in enumerate(columns)])
+    filled = numbers.select(mask.alias("mask"), *[F.coalesce(F.col(c), F.lit(0.0)).alias(f"x{j}")
+                                                  for j, c in enumerate(columns)])
+    # One row per (row, column i): the aggregate keeps under Spark's codegen field limit
+    # (``spark.sql.codegen.maxFields``), which a single aggregate of all k^2 products exceeds.
+    per_col = filled.select("mask", *[f"x{j}" for j in range(k)], F.posexplode(F.array(*[
+        F.col(f"x{j}") for j in range(k)])).alias("i", "xi"))
+    sums = per_col.groupBy("mask", "i").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("xi").alias("s"),
+        *[F.sum(F.col("xi") * F.col(f"x{j}")).alias(f"p{j}") for j in range(k)]).collect()
+    by_mask: dict[int, dict] = {}
+    for row in sums:
+        entry = by_mask.setdefault(row["mask"], {"n": row["n"]})
+        entry[f"s{row['i']}"] = row["s"]
+        for j in range(k):
+            entry[f"p{row['i']}_{j}"] = row[f"p{j}"]
+    patterns = list(by_mask.items())
+    rows = []
     for i, a in enumerate(columns):
-        for b in columns[i:]:
-            k = len(pairs)
-            pairs.append((a, b))
-            aggs += [F.regr_count(F.col(b), F.col(a)).alias(f"n{k}"), F.regr_sxx(F.col(b), F.col(a)).alias(f"xx{k}"),
-                     F.regr_syy(F.col(b), F.col(a)).alias(f"yy{k}"), F.regr_sxy(F.col(b), F.col(a)).alias(f"xy{k}")]
-    row = numbers.agg(*aggs)
-    entries = []
-    for k, (a, b) in enumerate(pairs):
-        denom = F.sqrt(F.col(f"xx{k}") * F.col(f"yy{k}"))
-        r = F.when((F.col(f"n{k}") >= 2) & (denom > 0), F.col(f"xy{k}") / denom)
-        if a == b:
-            r = F.when(r.isNotNull(), F.lit(1.0))
-        for x, y in {(a, b), (b, a)}:
-            entries.append(F.struct(F.lit(x).alias("col_a"), F.lit(y).alias("col_b"),
-                                    F.col(f"n{k}").cast("long").alias("n"), r.cast("double").alias("r")))
-    return row.select(F.inline(F.array(*entries)))
+        for j, b in enumerate(columns):
+            lo, hi = min(i, j), max(i, j)
+            n = sa = sb = saa = sbb = sab = 0.0
+            for pattern_mask, pat in patterns:
+                if pattern_mask & ((1 << i) | (1 << j)):
+                    continue
+                n += pat["n"]
+                sa += pat[f"s{i}"]
+                sb += pat[f"s{j}"]
+                saa += pat[f"p{i}_{i}"]
+                sbb += pat[f"p{j}_{j}"]
+                sab += pat[f"p{lo}_{hi}"]
+            r = None
+            if n >= 2:
+                sxx, syy, sxy = saa - sa * sa / n, sbb - sb * sb / n, sab - sa * sb / n
+                scale = max(abs(saa), abs(sbb), 1.0)
+                if sxx > 1e-12 * scale and syy > 1e-12 * scale:
+                    r = 1.0 if i == j else float(np.clip(sxy / np.sqrt(sxx * syy), -1.0, 1.0))
+            rows.append((a, b, int(n), r))
+    return numbers.sparkSession.createDataFrame(rows, "col_a string, col_b string, n long, r double")
 
 
 def pair_value_counts(numbers: DataFrame, columns: list[str], label: str) -> DataFrame:

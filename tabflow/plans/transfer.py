@@ -66,7 +66,7 @@ def check_part(df: DataFrame, side: str) -> None:
 
 def read_split_csv(spark: SparkSession, root: str) -> DataFrame:
     """Export train and test as CSV, read them back with an explicit schema, and reconcile."""
-    split = split_rows(spark, root)
+    split = split_rows(spark, root).checkpoint(eager=True)
     target = output_path(spark, "split_csv")
     parts = []
     for side in ("train", "test"):
