@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tabflow.plans.common import output_path, sources
+from tabflow.session import materialize
 from tabflow.plans.split import LABEL, split_rows
 from tabflow.sources.csv_io import export_csv, read_csv, reconcile
 from tabflow.sources.tables import RAW_TABLES, SCHEMAS
@@ -66,7 +67,7 @@ def check_part(df: DataFrame, side: str) -> None:
 
 def read_split_csv(spark: SparkSession, root: str) -> DataFrame:
     """Export train and test as CSV, read them back with an explicit schema, and reconcile."""
-    split = split_rows(spark, root).checkpoint(eager=True)
+    split = materialize(split_rows(spark, root), "split-for-csv")
     target = output_path(spark, "split_csv")
     parts = []
     for side in ("train", "test"):

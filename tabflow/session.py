@@ -76,3 +76,15 @@ def local_path(path: str) -> str:
 def exists(path: str) -> bool:
     """Whether a local path exists; remote paths are assumed absent."""
     return is_local_path(path) and os.path.exists(local_path(path))
+
+
+def materialize(df, purpose: str = "materialized"):
+    """Write a DataFrame as Parquet below the shared scratch folder and read it back.
+
+    Cuts the lineage so that several consumers (or a retried task after an executor loss) read
+    the stored rows instead of recomputing the joins and shuffles that produced them.
+    """
+    spark = df.sparkSession
+    path = new_work_dir(spark, purpose)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
