@@ -14,6 +14,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tabflow.session import materialize
+
 CHAIN_COLUMNS = {
     "biopsy": ["fibros", "activity"],
     "lab": ["got", "gpt", "alb", "tbil", "dbil", "che", "ttt", "ztt", "tcho", "tp"],
@@ -33,17 +35,24 @@ def chains(rel11: DataFrame, bio: DataFrame, rel12: DataFrame, indis: DataFrame,
 
 
 def patient_multiplicities(dispat: DataFrame, chain_frames: dict[str, DataFrame]) -> DataFrame:
-    """Patient rows with each chain's row count (``n_<chain>``, at least 1) and ``wide_rows``."""
+    """Patient rows with each chain's row count (``n_<chain>``, at least 1), whether the patient
+    has rows in it (``has_<chain>``), and ``wide_rows``."""
     out = dispat.select(*PATIENT_COLUMNS)
     for name, frame in chain_frames.items():
         counts = frame.groupBy("m_id").agg(F.count(F.lit(1)).alias(f"n_{name}"))
         out = out.join(counts, "m_id", "left")
     for name in chain_frames:
-        out = out.withColumn(f"n_{name}", F.coalesce(F.col(f"n_{name}"), F.lit(1)).cast("long"))
+        out = out.withColumn(f"has_{name}", F.col(f"n_{name}").isNotNull()) \
+            .withColumn(f"n_{name}", F.coalesce(F.col(f"n_{name}"), F.lit(1)).cast("long"))
     product = reduce(lambda a, b: a * b, [F.col(f"n_{n}") for n in chain_frames])
     return out.withColumn("wide_rows", product)
 
 
+def stored_multiplicities(dispat: DataFrame, chain_frames: dict[str, DataFrame]) -> DataFrame:
+    """:func:`patient_multiplicities`, stored once: several branches of a statistic read it."""
+    return materialize(patient_multiplicities(dispat, chain_frames), "patient-multiplicities")
+
+
 def _others(chain: str, names) -> list:
     return [F.col(f"n_{n}") for n in names if n != chain]
 
@@ -52,9 +61,10 @@ def weighted_values(dispat: DataFrame, chain_frames: dict[str, DataFrame], colum
     """``(column_name, Type, value, weight)``: how many wide rows hold each raw text value.
 
     Includes NULL values (also those a patient without chain rows gets), so the weights of one
-    column and Type sum to the wide rows of that Type.
+    column and Type sum to the wide rows of that Type.  The result (one row per distinct value)
+    is stored, since every statistic reads it several times.
     """
-    mult = patient_multiplicities(dispat, chain_frames)
+    mult = stored_multiplicities(dispat, chain_frames)
     names = list(chain_frames)
     parts = []
     for c in [c for c in columns if c in PATIENT_COLUMNS]:
@@ -64,21 +74,22 @@ def weighted_values(dispat: DataFrame, chain_frames: dict[str, DataFrame], colum
         wanted = [c for c in cols if c in columns]
         if not wanted:
             continue
-        stacked = chain_frames[chain].select("m_id", F.explode(F.array(*[
-            F.struct(F.lit(c).alias("column_name"), F.col(c).alias("value")) for c in wanted])).alias("e")) \
-            .select("m_id", "e.*")
-        per_patient = stacked.groupBy("m_id", "column_name", "value").agg(F.count(F.lit(1)).alias("k"))
         other = reduce(lambda a, b: a * b, _others(chain, names))
-        linked = mult.join(per_patient, "m_id", "inner") \
-            .select("column_name", "Type", "value", (F.col("k") * other).alias("weight"))
+        # Each chain row weighs as many wide rows as the patient's other chains multiply to;
+        # the explode feeds a partial aggregate straight to (column, Type, value).
+        weighted_rows = chain_frames[chain].join(mult.select("m_id", "Type", other.alias("w")), "m_id")
+        linked = weighted_rows.select("Type", "w", F.explode(F.array(*[
+            F.struct(F.lit(c).alias("column_name"), F.col(c).alias("value")) for c in wanted])).alias("e")) \
+            .groupBy(F.col("e.column_name").alias("column_name"), "Type", F.col("e.value").alias("value")) \
+            .agg(F.sum("w").alias("weight"))
         # Patients without rows in this chain hold NULL in its columns on all their wide rows.
-        has_chain = chain_frames[chain].select("m_id").distinct()
-        missing = mult.join(has_chain, "m_id", "left_anti").select(
+        missing = mult.where(~F.col(f"has_{chain}")).select(
             F.explode(F.array(*[F.lit(c) for c in wanted])).alias("column_name"), "Type",
             F.lit(None).cast("string").alias("value"), F.col("wide_rows").alias("weight"))
         parts.extend([linked, missing])
     union = reduce(lambda a, b: a.unionByName(b), parts)
-    return union.groupBy("column_name", "Type", "value").agg(F.sum("weight").cast("long").alias("weight"))
+    weighted = union.groupBy("column_name", "Type", "value").agg(F.sum("weight").cast("long").alias("weight"))
+    return materialize(weighted, "weighted-values")
 
 
 def missing_counts(dispat: DataFrame, chain_frames: dict[str, DataFrame], columns: list[str]) -> DataFrame:
@@ -87,7 +98,7 @@ def missing_counts(dispat: DataFrame, chain_frames: dict[str, DataFrame], column
     nulls = w.groupBy("column_name").agg(
         F.coalesce(F.sum(F.when(F.col("value").isNull(), F.col("weight"))), F.lit(0)).cast("long").alias("missing_count"))
     if "m_id" in columns:
-        mult = patient_multiplicities(dispat, chain_frames)
+        mult = stored_multiplicities(dispat, chain_frames)
         nulls = nulls.unionByName(mult.agg(
             F.coalesce(F.sum(F.when(F.col("m_id").isNull(), F.col("wide_rows"))), F.lit(0)).cast("long")
             .alias("missing_count")).select(F.lit("m_id").alias("column_name"), "missing_count"))
