@@ -94,6 +94,21 @@ def sex_by_type_counts(spark: SparkSession, root: str) -> DataFrame:
                             chain_frames, "sex", "Type")
 
 
+def patient_wide_fanout(spark: SparkSession, root: str) -> DataFrame:
+    """Per patient: rows in each chain (biopsies, lab panels, treatments) and wide-table rows.
+
+    The wide table multiplies each patient's chains, so a few heavy patients can dominate its
+    statistics; this table shows by how much, without building the wide table.
+    """
+    dispat, chain_frames = _wide_parts(spark, root)
+    mult = wide.patient_multiplicities(dispat, chain_frames)
+    return mult.select(
+        "m_id",
+        *[F.when(F.col(f"has_{c}"), F.col(f"n_{c}")).otherwise(F.lit(0)).cast("long").alias(f"{c}_rows")
+          for c in ("biopsy", "lab", "treatment")],
+        F.col("wide_rows").cast("long"))
+
+
 # Reference SQL (DuckDB dialect) over the source tables registered under their own names.
 
 COLUMN_CATALOG_SQL = """
@@ -195,3 +210,12 @@ SEX_BY_TYPE_COUNTS_SQL = f"""
 WITH w AS ({WIDE_TABLE_SQL})
 SELECT sex, Type, count(*) AS count FROM w WHERE sex IS NOT NULL AND Type IS NOT NULL GROUP BY sex, Type
 """
+
+PATIENT_WIDE_FANOUT_SQL = """
+WITH b AS (SELECT a.m_id, count(*) AS n FROM rel11 a LEFT JOIN bio x ON x.b_id = a.b_id GROUP BY a.m_id),
+l AS (SELECT c.m_id, count(*) AS n FROM rel12 c LEFT JOIN indis i ON i.in_id = c.in_id GROUP BY c.m_id),
+t AS (SELECT r.m_id, count(*) AS n FROM rel13 r LEFT JOIN inf f ON f.a_id = r.a_id GROUP BY r.m_id)
+SELECT d.m_id, coalesce(b.n, 0) AS biopsy_rows, coalesce(l.n, 0) AS lab_rows, coalesce(t.n, 0) AS treatment_rows,
+       greatest(coalesce(b.n, 0), 1) * greatest(coalesce(l.n, 0), 1) * greatest(coalesce(t.n, 0), 1) AS wide_rows
+FROM dispat d LEFT JOIN b ON b.m_id = d.m_id LEFT JOIN l ON l.m_id = d.m_id LEFT JOIN t ON t.m_id = d.m_id
+"""

@@ -18,6 +18,7 @@ CASES = [
     (audit.label_recode_audit, audit.LABEL_RECODE_AUDIT_SQL),
     (audit.null_profile_wide, audit.NULL_PROFILE_WIDE_SQL),
     (audit.sex_by_type_counts, audit.SEX_BY_TYPE_COUNTS_SQL),
+    (audit.patient_wide_fanout, audit.PATIENT_WIDE_FANOUT_SQL),
 ]
 
 
@@ -38,3 +39,9 @@ def test_sorted_outputs(spark, sf001):
     rows = audit.patient_category_counts(spark, sf001).collect()
     keys = [(r.column_name, -r["count"]) for r in rows]
     assert keys == sorted(keys)
+
+
+def test_fanout_sums_to_wide_rows(spark, sf001):
+    from tabflow.plans import explore
+    total = spark.createDataFrame(audit.patient_wide_fanout(spark, sf001).collect()).groupBy().sum("wide_rows").first()[0]
+    assert total == explore.wide_rows_of(spark, sf001).count()

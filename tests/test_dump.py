@@ -1,8 +1,8 @@
-"""The Spark dump parser against a hand-written reference reader, and on made-up lines."""
+"""The Spark dump parser against a hand-written reader, and on made-up lines."""
 
 import pytest
 
-from dump_reference import parse
+from dump_reader import parse
 from tabflow.sources import sqldump
 from tabflow.sources.tables import read_table
 
@@ -12,7 +12,7 @@ def dump_lines(spark, sf001):
     return [(r.line_no, r.text) for r in read_table(spark, sf001, "sqldump").collect()]
 
 
-def test_patients_match_reference_reader(spark, sf001, dump_lines):
+def test_patients_match_plain_reader(spark, sf001, dump_lines):
     rows, quarantine = sqldump.parse_patients(read_table(spark, sf001, "sqldump"))
     want, rejected = parse(dump_lines, "dispat", 4)
     got = sorted((r.line_no, r.tuple_no, [str(r.m_id), r.sex, r.age, r.Type]) for r in rows.collect())
@@ -20,7 +20,7 @@ def test_patients_match_reference_reader(spark, sf001, dump_lines):
     assert quarantine.count() >= rejected
 
 
-def test_lab_panels_match_reference_reader(spark, sf001, dump_lines):
+def test_lab_panels_match_plain_reader(spark, sf001, dump_lines):
     rows, quarantine = sqldump.parse_lab_panels(read_table(spark, sf001, "sqldump"))
     want, rejected = parse(dump_lines, "indis", 11)
     got = sorted((r.line_no, r.tuple_no, [r.got, r.gpt, r.alb, r.tbil, r.dbil, r.che, r.ttt, r.ztt, r.tcho, r.tp,
@@ -29,7 +29,7 @@ def test_lab_panels_match_reference_reader(spark, sf001, dump_lines):
     assert quarantine.count() >= 1
 
 
-def test_links_match_reference_reader(spark, sf001, dump_lines):
+def test_links_match_plain_reader(spark, sf001, dump_lines):
     rows, _ = sqldump.parse_lab_links(read_table(spark, sf001, "sqldump"))
     want, _ = parse(dump_lines, "rel12", 2)
     got = sorted((r.line_no, r.tuple_no, [str(r.in_id), str(r.m_id)]) for r in rows.collect())
