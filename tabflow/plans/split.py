@@ -14,6 +14,7 @@ from tabflow.operators.split import exact_split
 from tabflow.plans.common import output_path, write_table
 from tabflow.plans.prepare import (CLEAN_PATIENTS_SQL, FEATURE_TABLE_SQL, clean_patient_rows,
                                    feature_rows_of)
+from tabflow.session import materialize
 from tabflow.sources.csv_io import export_csv
 
 #: Model inputs, in model order.
@@ -26,17 +27,27 @@ TRAIN_FRACTION = 0.8
 FIT_FRACTION = 0.85
 
 
+_STORED_SPLITS: dict[tuple, DataFrame] = {}
+
+
 def split_rows(spark: SparkSession, root: str, seed: int = SPLIT_SEED) -> DataFrame:
-    """Feature rows with ``split``: exactly 80% of each target class in train."""
-    return exact_split(feature_rows_of(spark, root), LABEL, TRAIN_FRACTION, seed)
+    """Feature rows with ``split``: exactly 80% of each target class in train.
+
+    The split of a source folder is computed and stored once per application; every job that
+    needs it (checks, label map, scaler, hold-out, training, exports) reads the stored rows.
+    """
+    key = (spark.sparkContext.applicationId, root, seed)
+    if key not in _STORED_SPLITS:
+        rows = exact_split(feature_rows_of(spark, root), LABEL, TRAIN_FRACTION, seed)
+        _STORED_SPLITS[key] = materialize(rows, "feature-split")
+    return _STORED_SPLITS[key]
 
 
 def stratified_split(spark: SparkSession, root: str, seed: int = SPLIT_SEED) -> DataFrame:
     """Split feature rows 80/20 per class; write train and test tables and CSV exports."""
-    stored = write_table(split_rows(spark, root, seed), spark, "feature_split")
+    stored = split_rows(spark, root, seed)
     for side in ("train", "test"):
-        part = stored.where(F.col("split") == side).drop("split")
-        part.createOrReplaceTempView(f"{side}_data")
+        part = write_table(stored.where(F.col("split") == side).drop("split"), spark, f"{side}_data")
         export_csv(part, output_path(spark, "exports", f"{side}_data"))
     return stored
 
