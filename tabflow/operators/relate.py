@@ -25,13 +25,16 @@ def link_details(bridge: DataFrame, detail: DataFrame, detail_key: str, how: str
     return bridge.join(detail, detail_key, how)
 
 
-def skew_safe_left_join(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
+def skew_safe_left_join(left: DataFrame, right: DataFrame, key: str, right_keys: DataFrame | None = None) -> DataFrame:
     """``left LEFT JOIN right USING (key)`` as inner join plus unmatched left rows.
 
     Same rows as the left join; the inner part lets AQE split hot keys of ``right``.
+    ``right_keys`` may give the key values of ``right`` from a cheaper source (for a bridge
+    left-joined to its details, the bridge alone).
     """
     matched = left.join(right, key, "inner")
-    unmatched = left.join(right.select(key).where(F.col(key).isNotNull()), key, "left_anti")
+    keys = (right_keys if right_keys is not None else right).select(key).where(F.col(key).isNotNull())
+    unmatched = left.join(keys, key, "left_anti")
     for field in right.schema.fields:
         if field.name != key:
             unmatched = unmatched.withColumn(field.name, F.lit(None).cast(field.dataType))
@@ -85,7 +88,7 @@ def wide_rows(dispat: DataFrame, rel11: DataFrame, bio: DataFrame, rel12: DataFr
         .drop("a_id")
     patients = dispat.select("m_id", "Type", "sex", "age")
     per_patient = patients.join(biopsy_chain, "m_id", "left").join(treatment_chain, "m_id", "left")
-    wide = skew_safe_left_join(per_patient, lab_chain, "m_id")
+    wide = skew_safe_left_join(per_patient, lab_chain, "m_id", right_keys=rel12)
     return wide.select(*WIDE_COLUMNS)
 
 
