@@ -26,11 +26,16 @@ def weighted_numbers(values: DataFrame, group_cols: list[str]) -> DataFrame:
 
 
 def weighted_quantiles(wv: DataFrame, group_cols: list[str], probs: dict[str, float]) -> DataFrame:
-    """Exact linearly interpolated quantiles of each group of a weighted value table."""
+    """Exact linearly interpolated quantiles of each group of a weighted value table.
+
+    A running sum over each group's distinct values (sorted, streamed through one task per
+    group) gives every value's rank range; group totals come from a separate aggregate so the
+    window never buffers a whole group.  The cost grows with distinct values, not rows; for
+    columns with very many distinct values use the sketch-based ``approx_describe``.
+    """
     order = Window.partitionBy(*group_cols).orderBy("x").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    whole = Window.partitionBy(*group_cols)
-    ranked = wv.select(*group_cols, "x", "w",
-                       F.sum("w").over(order).alias("_end"), F.sum("w").over(whole).alias("_n"))
+    totals = wv.groupBy(*group_cols).agg(F.sum("w").alias("_n"))
+    ranked = wv.select(*group_cols, "x", "w", F.sum("w").over(order).alias("_end")).join(totals, group_cols)
     ranked = ranked.withColumn("_start", F.col("_end") - F.col("w"))
     aggs = []
     for name, p in probs.items():
