@@ -2,7 +2,7 @@
 
 import pytest
 
-from conftest import assert_same_rows, duck
+from sql_check import assert_same_rows, duck
 from tabflow.plans import audit
 
 CASES = [

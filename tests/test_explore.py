@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from conftest import assert_same_rows, duck
+from sql_check import assert_same_rows, duck
 from tabflow.plans import explore
 
 CASES = [

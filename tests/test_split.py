@@ -6,7 +6,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from conftest import assert_same_rows, duck
+from sql_check import assert_same_rows, duck
 from tabflow.operators.split import exact_split
 from tabflow.plans import split
 

@@ -5,7 +5,7 @@ import tempfile
 
 import pytest
 
-from conftest import assert_same_rows, duck
+from sql_check import assert_same_rows, duck
 from tabflow.plans import panels, prepare, streams
 
 CASES = [

@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from conftest import duck
+from sql_check import duck
 from tabflow.plans import transfer
 
 
