@@ -17,3 +17,33 @@ CASES = [
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_matches_reference_sql(spark, sf001, job, sql):
     assert_same_rows(job(spark, sf001), duck(sf001), sql)
+
+
+def test_hot_patients_are_split_off_without_changing_rows(spark, sf001):
+    """With a low threshold the heavy patient takes the broadcast path; rows stay the same."""
+    from tabflow.operators import relate
+    from tabflow.sources.tables import read_tables
+
+    t = read_tables(spark, sf001, ["dispat", "rel12", "indis", "rel11", "bio", "rel13", "inf"])
+    # with 64 shuffle partitions a patient holding ~10% of all links is well above one share
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "64")
+    try:
+        _check_hot_split(spark, t, relate)
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+
+
+def _check_hot_split(spark, t, relate):
+    assert 101 in relate.hot_keys(t["rel12"], "m_id", min_rows=100)
+    args = (t["dispat"], t["rel12"], t["indis"], t["rel11"], t["bio"])
+    split_rows = relate.feature_rows(*args, min_rows=100)
+    plain_rows = relate.feature_rows(*args, min_rows=10**12)
+    assert split_rows.exceptAll(plain_rows).count() == 0 and plain_rows.exceptAll(split_rows).count() == 0
+    wide_args = (t["dispat"], t["rel11"], t["bio"], t["rel12"], t["indis"], t["rel13"], t["inf"])
+    w_split = relate.wide_rows(*wide_args, min_rows=100)
+    w_plain = relate.wide_rows(*wide_args, min_rows=10**12)
+    assert w_split.count() == w_plain.count()
+    assert w_split.exceptAll(w_plain).count() == 0
+    plan = split_rows._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan
