@@ -7,7 +7,6 @@ partition column, so a large table is read by many tasks at once instead of one.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 
 def id_bounds(spark: SparkSession, url: str, table: str, column: str, properties: dict | None = None):
@@ -37,12 +36,11 @@ def read_jdbc_query(spark: SparkSession, url: str, sql: str, column: str, num_pa
 def copy_tables_to_csv(spark: SparkSession, url: str, tables: dict[str, str], target: str, num_partitions: int,
                        properties: dict | None = None) -> DataFrame:
     """Copy database tables (name -> id column) to CSV folders; ``(table_name, rows)``."""
-    from tabflow.sources.csv_io import export_csv
+    from tabflow.sources.csv_io import export_csv, read_csv
 
     counts = []
     for name, column in tables.items():
         df = read_jdbc_table(spark, url, name, column, num_partitions, properties)
         export_csv(df, f"{target}/{name}")
-        counts.append((name, spark.read.option("header", "true").option("multiLine", "true")
-                       .csv(f"{target}/{name}").count()))
-    return spark.createDataFrame(counts, "table_name string, rows long").select("table_name", F.col("rows"))
+        counts.append((name, read_csv(spark, f"{target}/{name}", df.schema).count()))
+    return spark.createDataFrame(counts, "table_name string, rows long")
