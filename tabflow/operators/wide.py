@@ -109,3 +109,59 @@ def pair_counts(dispat: DataFrame, chain_frames: dict[str, DataFrame], a: str, b
     """``(a, b, count)``: wide rows per pair of raw values of two patient columns."""
     mult = patient_multiplicities(dispat, chain_frames)
     return mult.groupBy(a, b).agg(F.sum("wide_rows").cast("long").alias("count"))
+
+
+def _chain_of(column: str) -> str | None:
+    for chain, cols in CHAIN_COLUMNS.items():
+        if column in cols:
+            return chain
+    return None
+
+
+def pair_value_counts(dispat: DataFrame, chain_frames: dict[str, DataFrame], columns: list[str],
+                      parse) -> DataFrame:
+    """Wide rows per ``(x_col, y_col, x, y, Type)`` for ordered pairs of distinct columns, both numbers.
+
+    Each chain is reduced to per-patient counts of its value combinations; a pair within one
+    chain reads its joint counts, a pair across chains multiplies the two per-patient tables, and
+    the remaining chains contribute their row counts.  No wide row is built, and a heavy patient
+    contributes a few distinct value combinations instead of the product of its rows.
+    ``parse`` turns a raw text column into a number (NULL when it is not one).  Patients are
+    unique by ``m_id``, the patient table's key.
+    """
+    mult = stored_multiplicities(dispat, chain_frames)
+    names = list(chain_frames)
+    by_chain: dict[str | None, list[str]] = {}
+    for c in columns:
+        by_chain.setdefault(_chain_of(c), []).append(c)
+    combos = {}
+    for chain, cols in by_chain.items():
+        if chain is None:
+            combos[None] = mult.select("m_id", *[parse(c).alias(c) for c in cols]) \
+                .withColumn("k", F.lit(1).cast("long"))
+        else:
+            parsed = chain_frames[chain].select("m_id", *[parse(c).alias(c) for c in cols])
+            combos[chain] = parsed.groupBy("m_id", *cols).agg(F.count(F.lit(1)).alias("k"))
+    out = []
+    for a in columns:
+        for b in columns:
+            if a == b:
+                continue
+            ca, cb = _chain_of(a), _chain_of(b)
+            left = combos[ca].where(F.col(a).isNotNull() & (F.col(b).isNotNull() if b in combos[ca].columns
+                                                            else F.lit(True)))
+            if ca == cb:
+                joint = left.select("m_id", F.col(a).alias("x"), F.col(b).alias("y"), F.col("k").alias("k"))
+            else:
+                right = combos[cb].where(F.col(b).isNotNull())
+                joint = left.groupBy("m_id", a).agg(F.sum("k").alias("ka")).join(
+                    right.groupBy("m_id", b).agg(F.sum("k").alias("kb")), "m_id") \
+                    .select("m_id", F.col(a).alias("x"), F.col(b).alias("y"), (F.col("ka") * F.col("kb")).alias("k"))
+            used = {c for c in (ca, cb) if c is not None}
+            rest = [F.col(f"n_{n}") for n in names if n not in used]
+            weight = reduce(lambda u, v: u * v, rest, F.lit(1).cast("long"))
+            per_patient = joint.join(mult.where(F.col("Type").isNotNull()).select("m_id", "Type", weight.alias("w")),
+                                     "m_id")
+            out.append(per_patient.groupBy("x", "y", "Type").agg(F.sum(F.col("k") * F.col("w")).cast("long").alias("count"))
+                       .select(F.lit(a).alias("x_col"), F.lit(b).alias("y_col"), "x", "y", "Type", "count"))
+    return reduce(lambda u, v: u.unionByName(v), out)

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tabflow.functions.parsing import parse_number
 from tabflow.operators import profile, relate, wide
 from tabflow.plans.audit import WIDE_TABLE_SQL
 from tabflow.plans.common import output_path, sources, write_table
@@ -97,9 +98,12 @@ def correlation_matrix(spark: SparkSession, root: str) -> DataFrame:
 
 
 def pair_counts_by_type(spark: SparkSession, root: str) -> DataFrame:
-    """Joint value counts of each ordered pair among age, fibros, got and gpt, per label."""
-    numbers = _wide_numbers(spark, root, PAIR_COLUMNS, ["Type"]).where(F.col("Type").isNotNull())
-    return profile.pair_value_counts(numbers, PAIR_COLUMNS, "Type")
+    """Joint value counts of each ordered pair among age, fibros, got and gpt, per label.
+
+    Counted from per-patient value combinations of each chain, without building the wide rows.
+    """
+    dispat, chain_frames = _wide_parts(spark, root)
+    return wide.pair_value_counts(dispat, chain_frames, PAIR_COLUMNS, parse_number)
 
 
 def approx_describe_numeric(spark: SparkSession, root: str) -> DataFrame:
