@@ -226,16 +226,6 @@ def correlation_matrix(numbers: DataFrame, columns: list[str]) -> DataFrame:
     return numbers.sparkSession.createDataFrame(rows, "col_a string, col_b string, n long, r double")
 
 
-def pair_value_counts(numbers: DataFrame, columns: list[str], label: str) -> DataFrame:
-    """Rows per ``(x_col, y_col, x, y, label)`` for ordered pairs of distinct columns, both present."""
-    pairs = [(a, b) for a in columns for b in columns if a != b]
-    stacked = numbers.select(label, F.explode(F.array(*[
-        F.struct(F.lit(a).alias("x_col"), F.lit(b).alias("y_col"), F.col(a).alias("x"), F.col(b).alias("y"))
-        for a, b in pairs])).alias("e")).select(label, "e.*")
-    present = stacked.where(F.col("x").isNotNull() & F.col("y").isNotNull())
-    return present.groupBy("x_col", "y_col", "x", "y", label).agg(F.count(F.lit(1)).cast("long").alias("count"))
-
-
 def approx_describe(numbers: DataFrame, columns: list[str], accuracy: int = 10_000) -> DataFrame:
     """Exact count, mean, std, min and max with approximate quartiles (a mergeable sketch)."""
     stacked = numbers.select(F.explode(F.array(*[
@@ -251,7 +241,3 @@ def approx_describe(numbers: DataFrame, columns: list[str], accuracy: int = 10_0
 def parsed_numbers(df: DataFrame, columns: list[str], keep: list[str]) -> DataFrame:
     """``keep`` columns plus each of ``columns`` parsed as a plain number."""
     return df.select(*keep, *[parse_number(c).alias(c) for c in columns])
-
-
-def union_all(frames: list[DataFrame]) -> DataFrame:
-    return reduce(lambda a, b: a.unionByName(b), frames)

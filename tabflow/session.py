@@ -7,7 +7,6 @@ the session runs in local mode does the library pick a fresh folder of its own.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -73,11 +72,6 @@ def local_path(path: str) -> str:
     return path
 
 
-def exists(path: str) -> bool:
-    """Whether a local path exists; remote paths are assumed absent."""
-    return is_local_path(path) and os.path.exists(local_path(path))
-
-
 def materialize(df, purpose: str = "materialized"):
     """Write a DataFrame as Parquet below the shared scratch folder and read it back.
 
