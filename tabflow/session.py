@@ -72,6 +72,10 @@ def local_path(path: str) -> str:
     return path
 
 
+#: Folders written by ``materialize`` in this process; only these may be removed again.
+_STORED: set[str] = set()
+
+
 def materialize(df, purpose: str = "materialized"):
     """Write a DataFrame as Parquet below the shared scratch folder and read it back.
 
@@ -81,4 +85,14 @@ def materialize(df, purpose: str = "materialized"):
     spark = df.sparkSession
     path = new_work_dir(spark, purpose)
     df.write.parquet(path)
-    return spark.read.parquet(path)
+    _STORED.add(path.rsplit("/", 1)[-1])
+    return spark.read.schema(df.schema).parquet(path)
+
+
+def discard(stored) -> None:
+    """Remove the files behind a DataFrame from ``materialize`` once nothing will read it again."""
+    spark = stored.sparkSession
+    for folder in {f.rsplit("/", 1)[0] for f in stored.inputFiles()}:
+        if folder.rsplit("/", 1)[-1] in _STORED:
+            path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+            path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
