@@ -9,9 +9,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 #: A plain decimal number: optional sign, ASCII digits, optional fraction.
-PLAIN_NUMBER = r"^[+-]?[0-9]+(\.[0-9]+)?$"
+PLAIN_NUMBER = r"\A[+-]?[0-9]+(\.[0-9]+)?\z"
 #: Only ASCII digits.
-DIGITS_ONLY = r"^[0-9]+$"
+DIGITS_ONLY = r"\A[0-9]+\z"
 
 
 def _col(c) -> Column:

@@ -179,14 +179,16 @@ def correlation_matrix(numbers: DataFrame, columns: list[str]) -> DataFrame:
     per pattern, the row count and the sums of every column, square and pairwise product.  A
     pair's statistics are the sums over the patterns where both columns are present, so the
     data is scanned once and only one small row per NULL pattern reaches the driver.
-    r is NULL when n < 2 or either column is constant over the pair's rows.
+    r is NULL when n < 2 or either column is constant over the pair's rows.  Values are taken from
+    their column's mean, so that large values with a small spread keep their digits.
     """
     import numpy as np
 
     k = len(columns)
+    centre = numbers.agg(*[F.coalesce(F.avg(c), F.lit(0.0)).alias(c) for c in columns]).first()
     mask = reduce(lambda a, b: a + b, [F.when(F.col(c).isNull(), F.lit(1 << i)).otherwise(F.lit(0))
                                        for i, c in enumerate(columns)])
-    filled = numbers.select(mask.alias("mask"), *[F.coalesce(F.col(c), F.lit(0.0)).alias(f"x{j}")
+    filled = numbers.select(mask.alias("mask"), *[F.coalesce(F.col(c) - centre[c], F.lit(0.0)).alias(f"x{j}")
                                                   for j, c in enumerate(columns)])
     # One row per (row, column i): the aggregate keeps under Spark's codegen field limit
     # (``spark.sql.codegen.maxFields``), which a single aggregate of all k^2 products exceeds.
@@ -219,8 +221,7 @@ def correlation_matrix(numbers: DataFrame, columns: list[str]) -> DataFrame:
             r = None
             if n >= 2:
                 sxx, syy, sxy = saa - sa * sa / n, sbb - sb * sb / n, sab - sa * sb / n
-                scale = max(abs(saa), abs(sbb), 1.0)
-                if sxx > 1e-12 * scale and syy > 1e-12 * scale:
+                if sxx > 1e-12 * saa and syy > 1e-12 * sbb:
                     r = 1.0 if i == j else float(np.clip(sxy / np.sqrt(sxx * syy), -1.0, 1.0))
             rows.append((a, b, int(n), r))
     return numbers.sparkSession.createDataFrame(rows, "col_a string, col_b string, n long, r double")

@@ -1,19 +1,11 @@
 """Joins between patients and their linked details.
 
 Patients reach their lab panels, biopsy grades and treatments through bridge tables.  Links are
-heavily skewed (one patient may own a large share of all lab links), so the joins here keep a
-hot key from landing whole in one task:
-
-* a hot patient key (more rows than a shuffle partition's share) is joined by broadcast of the
-  few matching rows of the other side, apart from the normal shuffle join of all other keys;
-  AQE's skew-join splitting cannot help here because the other side of these joins is already
-  partitioned by an earlier join, not a shuffle stage of its own;
-* a left join whose right side may be skewed is written as an inner join plus the unmatched
-  left rows (a left-anti join), so the same hot-key handling applies to it.
-
-Apart from the hot keys' rows (bounded by the number of hot keys), no side is force-broadcast:
-Catalyst and AQE broadcast a side only when its measured size is under
-``spark.sql.autoBroadcastJoinThreshold``.
+heavily skewed (one patient may own a large share of all lab links), and AQE cannot split such a
+patient here, because the other side of the join is already partitioned by an earlier join.  So
+the links of every patient are spread over a fixed number of salts, and the few rows on the
+patient's side are repeated once per salt.  No side is force-broadcast: Catalyst and AQE broadcast
+one only when its measured size is under ``spark.sql.autoBroadcastJoinThreshold``.
 """
 
 from __future__ import annotations
@@ -24,87 +16,49 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-#: A key is hot when it holds more rows than this and more than one shuffle partition's share.
-HOT_KEY_MIN_ROWS = 100_000
+#: Parts over which the rows of one key are spread.
+SALTS = 16
 
 
-def hot_keys(df: DataFrame, key: str, min_rows: int = HOT_KEY_MIN_ROWS) -> list:
-    """Keys holding more than ``min_rows`` rows and more than ``1 / shuffle partitions`` of all rows.
-
-    At most ``spark.sql.shuffle.partitions`` keys can pass, so the list is bounded.
-    """
-    spark = df.sparkSession
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    counts = df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("n"))
-    total = counts.agg(F.sum("n")).first()[0] or 0
-    threshold = max(min_rows, total / partitions)
-    return [r[key] for r in counts.where(F.col("n") > threshold).select(key).collect()]
+def salted_join(big: DataFrame, small: DataFrame, key: str, spread_by: str, salts: int = SALTS) -> DataFrame:
+    """Inner join on ``key`` in which each key's rows of ``big`` are dealt to ``salts`` tasks by ``spread_by``."""
+    dealt = big.withColumn("_salt", F.pmod(F.xxhash64(spread_by), F.lit(salts)).cast("int"))
+    repeated = small.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+    return dealt.join(repeated, [key, "_salt"]).drop("_salt")
 
 
-def skew_split_join(big: DataFrame, small: DataFrame, key: str, min_rows: int = HOT_KEY_MIN_ROWS) -> DataFrame:
-    """Inner join on ``key`` with hot keys of ``big`` handled apart.
+def salted_left_join(left: DataFrame, right: DataFrame, key: str, spread_by: str, right_keys: DataFrame,
+                     salts: int = SALTS) -> DataFrame:
+    """``left LEFT JOIN right USING (key)`` as :func:`salted_join` plus the unmatched left rows.
 
-    Rows of hot keys (see :func:`hot_keys`) are joined to the matching rows of ``small`` by
-    broadcast, spread over all of ``big``'s partitions; all other keys take a normal shuffle
-    join.  The broadcast side holds only ``small``'s rows for the few hot keys.
+    ``right_keys`` gives the key values of ``right`` from a cheaper source (for a bridge left-joined
+    to its details, the bridge alone).
     """
-    hot = hot_keys(big, key, min_rows)
-    if not hot:
-        return big.join(small, key, "inner")
-    is_hot = F.col(key).isin(hot)
-    hot_part = big.where(is_hot).join(F.broadcast(small.where(is_hot)), key, "inner")
-    cold_part = big.where(~is_hot).join(small.where(~is_hot), key, "inner")
-    return hot_part.unionByName(cold_part)
-
-
-def link_details(bridge: DataFrame, detail: DataFrame, detail_key: str, how: str = "inner") -> DataFrame:
-    """Rows of a bridge table joined to the detail rows they name."""
-    return bridge.join(detail, detail_key, how)
-
-
-def skew_safe_left_join(left: DataFrame, right: DataFrame, key: str, right_keys: DataFrame | None = None,
-                        min_rows: int = HOT_KEY_MIN_ROWS) -> DataFrame:
-    """``left LEFT JOIN right USING (key)`` as inner join plus unmatched left rows.
-
-    Same rows as the left join; the inner part splits off hot keys of ``right``
-    (:func:`skew_split_join`).  ``right_keys`` may give the key values of ``right`` from a
-    cheaper source (for a bridge left-joined to its details, the bridge alone).
-    """
-    matched = skew_split_join(right, left, key, min_rows).select(*left.columns, *[c for c in right.columns
-                                                                                 if c != key])
-    keys = (right_keys if right_keys is not None else right).select(key).where(F.col(key).isNotNull())
-    unmatched = left.join(keys, key, "left_anti")
-    for field in right.schema.fields:
-        if field.name != key:
-            unmatched = unmatched.withColumn(field.name, F.lit(None).cast(field.dataType))
-    return matched.unionByName(unmatched)
+    values = [c for c in right.columns if c != key]
+    matched = salted_join(right, left, key, spread_by, salts).select(*left.columns, *values)
+    unmatched = left.join(right_keys.select(key).where(F.col(key).isNotNull()), key, "left_anti")
+    return matched.unionByName(unmatched, allowMissingColumns=True)
 
 
 def feature_rows(dispat: DataFrame, rel12: DataFrame, indis: DataFrame, rel11: DataFrame,
-                 bio: DataFrame, label: str = "Type", keep_arrival: bool = False,
-                 min_rows: int = HOT_KEY_MIN_ROWS) -> DataFrame:
+                 bio: DataFrame, label: str = "Type", salts: int = SALTS) -> DataFrame:
     """Inner join patient - lab links - lab panels - biopsy links - biopsy grades.
 
     One row per combination of matching rows (repeats and panel versions multiply); patients with
     a NULL label are left out.  The thin link table meets the patient side first, so the skewed
-    patient key is joined on narrow rows (hot patients by broadcast, see
-    :func:`skew_split_join`); the wide panel rows are then joined on the panel key.
+    patient key is joined on narrow rows; the wide panel rows are then joined on the panel key.
     """
     patients = dispat.where(F.col(label).isNotNull()).select("m_id", "sex", "age", label)
     biopsies = rel11.select("b_id", "m_id").join(bio.select("b_id", "fibros", "activity"), "b_id")
     patient_side = patients.join(biopsies, "m_id")
-    linked = skew_split_join(rel12.select("in_id", "m_id"), patient_side, "m_id", min_rows)
+    linked = salted_join(rel12.select("in_id", "m_id"), patient_side, "m_id", "in_id", salts)
     panel_cols = ["in_id", "got", "gpt", "alb", "tbil", "dbil", "che", "ttt", "ztt", "tcho", "tp"]
-    if keep_arrival:
-        panel_cols.append("received_at")
     rows = linked.join(indis.select(*panel_cols), "in_id")
     out = [
         "m_id", "in_id", "b_id", "sex", "age", "fibros", "activity", "got", "gpt",
         F.col("alb").alias("albumin_level"), "tbil", "dbil", "che", "ttt", "ztt", "tcho", "tp",
         F.col(label).alias("target"),
     ]
-    if keep_arrival:
-        out.append("received_at")
     return rows.select(*out)
 
 
@@ -113,23 +67,23 @@ WIDE_COLUMNS = ["m_id", "Type", "sex", "age", "fibros", "activity", "got", "gpt"
 
 
 def wide_rows(dispat: DataFrame, rel11: DataFrame, bio: DataFrame, rel12: DataFrame,
-              indis: DataFrame, rel13: DataFrame, inf: DataFrame, min_rows: int = HOT_KEY_MIN_ROWS) -> DataFrame:
+              indis: DataFrame, rel13: DataFrame, inf: DataFrame, salts: int = SALTS) -> DataFrame:
     """Every patient left-joined to biopsy grades, lab panels and treatments, all values raw.
 
     Each chain (bridge left-joined to its detail) is built on its own and then attached to the
     patient rows on ``m_id``; chained left joins with these keys give the same rows.  The lab
-    chain, which carries the skew, is attached with :func:`skew_safe_left_join`.
+    chain, which carries the skew, is attached with :func:`salted_left_join`.
     """
     biopsy_chain = rel11.select("m_id", "b_id").join(bio.select("b_id", "fibros", "activity"), "b_id", "left") \
         .drop("b_id")
     lab_chain = rel12.select("m_id", "in_id").join(
         indis.select("in_id", "got", "gpt", "alb", "tbil", "dbil", "che", "ttt", "ztt", "tcho", "tp"),
-        "in_id", "left").drop("in_id")
+        "in_id", "left")
     treatment_chain = rel13.select("m_id", "a_id").join(inf.select("a_id", "dur"), "a_id", "left") \
         .drop("a_id")
     patients = dispat.select("m_id", "Type", "sex", "age")
     per_patient = patients.join(biopsy_chain, "m_id", "left").join(treatment_chain, "m_id", "left")
-    wide = skew_safe_left_join(per_patient, lab_chain, "m_id", right_keys=rel12, min_rows=min_rows)
+    wide = salted_left_join(per_patient, lab_chain, "m_id", "in_id", rel12, salts)
     return wide.select(*WIDE_COLUMNS)
 
 
@@ -152,15 +106,3 @@ def scalar_row(stats: DataFrame) -> dict:
         raise ValueError(f"expected one statistics row, got {len(rows)}")
     return rows[0].asDict()
 
-
-def attach_scalars(df: DataFrame, stats: DataFrame) -> DataFrame:
-    """Add the columns of a one-row statistics table to every row as constants.
-
-    The row is the result of a global aggregate, so only its few numbers reach the driver; as
-    literals they fold into each task's generated code instead of joining a table to every row.
-    """
-    values = scalar_row(stats)
-    types = {f.name: f.dataType for f in stats.schema.fields}
-    for name, value in values.items():
-        df = df.withColumn(name, F.lit(value).cast(types[name]))
-    return df

@@ -15,10 +15,9 @@ Instead the hash prefix splits every class into ``2^bits`` buckets:
 Ranks are compared with the cut in integer arithmetic (``fraction`` is taken as a ratio of
 integers), so the counts are exact.
 
-The hashed rows are stored once (Parquet in the shared scratch folder), because three consumers read them (the bucket counts and
-the two sides of the assignment).  The offsets table has at most ``classes x 2^bits`` rows; it
-is broadcast only when its counted size is under ``MAX_BROADCAST_OFFSETS``, else joined by
-shuffle.
+The hashed rows are stored once (Parquet in the shared scratch folder), because three consumers
+read them (the bucket counts and the two sides of the assignment).  So is the offsets table, of
+``classes x 2^bits`` rows at most, whose measured size decides whether Spark broadcasts it.
 """
 
 from __future__ import annotations
@@ -37,20 +36,8 @@ def row_hash(cols: list[str], seed, salt: str = "") -> Column:
     return F.md5(F.concat_ws("|", F.lit(prefix), *[F.col(c).cast("string") for c in cols]))
 
 
-#: Largest offsets table (rows) that is broadcast to the tasks instead of shuffle-joined.
-MAX_BROADCAST_OFFSETS = 500_000
-
-
-#: Rows per hash bucket the automatic bucket count aims for.
-ROWS_PER_BUCKET = 4096
-
-
-def bucket_bits(n_rows: int) -> int:
-    """Bucket bits (a multiple of 4, from 4 to 20) giving about ``ROWS_PER_BUCKET`` rows per bucket."""
-    import math
-
-    wanted = max(n_rows / ROWS_PER_BUCKET, 1.0)
-    return int(min(20, max(4, 4 * math.ceil(math.log2(wanted) / 4))))
+#: Hash buckets per class, as a power of two: a class of 10^11 rows has about 1.5 million in a bucket.
+BUCKET_BITS = 16
 
 
 def _ratio(fraction: float) -> tuple[int, int]:
@@ -60,14 +47,13 @@ def _ratio(fraction: float) -> tuple[int, int]:
 
 def exact_split(df: DataFrame, label: str | None, fraction: float, seed=42, hash_cols: list[str] | None = None,
                 salt: str = "", out_col: str = "split", sides: tuple[str, str] = ("train", "test"),
-                bits: int | None = None, materialize: bool = True) -> DataFrame:
+                bits: int = BUCKET_BITS, materialize: bool = True) -> DataFrame:
     """Add ``out_col``: ``sides[0]`` for exactly ``floor(fraction * n)`` rows of each class.
 
     ``label`` names the class column (``None`` for a single class).  ``hash_cols`` are the
     columns that identify a row (default: all); rows equal in them are interchangeable.
-    ``materialize`` stores the hashed input once (set it to False for tiny inputs).  ``bits``
-    sets 2^bits buckets per class; by default it follows the row count (about
-    ``ROWS_PER_BUCKET`` rows per bucket, at most 2^20 buckets).
+    ``materialize`` stores the hashed input once (set it to False for tiny inputs).  ``bits``, a
+    multiple of 4, sets 2^bits buckets per class.
     """
     cols = df.columns
     hash_cols = hash_cols or cols
@@ -76,10 +62,7 @@ def exact_split(df: DataFrame, label: str | None, fraction: float, seed=42, hash
     rows = df.withColumn("_cls", cls).withColumn("_h", row_hash(hash_cols, seed, salt))
     if materialize:
         rows = stored(rows, "split-input")
-    if bits is None:
-        bits = bucket_bits(rows.count() if materialize else ROWS_PER_BUCKET * 16)
-    hex_digits = max(1, bits // 4)
-    rows = rows.withColumn("_b", F.conv(F.substring("_h", 1, hex_digits), 16, 10).cast("int"))
+    rows = rows.withColumn("_b", F.conv(F.substring("_h", 1, bits // 4), 16, 10).cast("int"))
 
     counts = rows.groupBy("_cls", "_b").agg(F.count(F.lit(1)).alias("_cnt"))
     running = Window.partitionBy("_cls").orderBy("_b").rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -90,9 +73,7 @@ def exact_split(df: DataFrame, label: str | None, fraction: float, seed=42, hash
     offsets = offsets.withColumn(
         "_cut", F.expr(f"CAST((sum(_cnt) OVER (PARTITION BY _scls)) * {num} DIV {den} AS BIGINT)"))
     if materialize:
-        offsets = offsets.persist()
-        if offsets.count() <= MAX_BROADCAST_OFFSETS:
-            offsets = F.broadcast(offsets)
+        offsets = stored(offsets, "split-offsets")
 
     joined = rows.join(offsets, F.col("_cls").eqNullSafe(F.col("_scls")) & (F.col("_b") == F.col("_sb")))
     first, second = sides

@@ -57,14 +57,15 @@ def _others(chain: str, names) -> list:
     return [F.col(f"n_{n}") for n in names if n != chain]
 
 
-def weighted_values(dispat: DataFrame, chain_frames: dict[str, DataFrame], columns: list[str]) -> DataFrame:
+def weighted_values(dispat: DataFrame, chain_frames: dict[str, DataFrame], columns: list[str],
+                    mult: DataFrame | None = None) -> DataFrame:
     """``(column_name, Type, value, weight)``: how many wide rows hold each raw text value.
 
     Includes NULL values (also those a patient without chain rows gets), so the weights of one
     column and Type sum to the wide rows of that Type.  The result (one row per distinct value)
-    is stored, since every statistic reads it several times.
+    is stored, since every statistic reads it several times.  ``mult`` passes stored multiplicities in.
     """
-    mult = stored_multiplicities(dispat, chain_frames)
+    mult = mult if mult is not None else stored_multiplicities(dispat, chain_frames)
     names = list(chain_frames)
     parts = []
     for c in [c for c in columns if c in PATIENT_COLUMNS]:
@@ -92,13 +93,17 @@ def weighted_values(dispat: DataFrame, chain_frames: dict[str, DataFrame], colum
     return materialize(weighted, "weighted-values")
 
 
-def missing_counts(dispat: DataFrame, chain_frames: dict[str, DataFrame], columns: list[str]) -> DataFrame:
-    """``(column_name, missing_count)``: wide rows where each column is NULL."""
-    w = weighted_values(dispat, chain_frames, [c for c in columns if c != "m_id"])
+def missing_counts(dispat: DataFrame, chain_frames: dict[str, DataFrame], columns: list[str],
+                   mult: DataFrame | None = None, values: DataFrame | None = None) -> DataFrame:
+    """``(column_name, missing_count)``: wide rows where each column is NULL.
+
+    ``mult`` and ``values`` pass in stored multiplicities and weighted values of these columns.
+    """
+    mult = mult if mult is not None else stored_multiplicities(dispat, chain_frames)
+    w = values if values is not None else weighted_values(dispat, chain_frames, [c for c in columns if c != "m_id"], mult)
     nulls = w.groupBy("column_name").agg(
         F.coalesce(F.sum(F.when(F.col("value").isNull(), F.col("weight"))), F.lit(0)).cast("long").alias("missing_count"))
     if "m_id" in columns:
-        mult = stored_multiplicities(dispat, chain_frames)
         nulls = nulls.unionByName(mult.agg(
             F.coalesce(F.sum(F.when(F.col("m_id").isNull(), F.col("wide_rows"))), F.lit(0)).cast("long")
             .alias("missing_count")).select(F.lit("m_id").alias("column_name"), "missing_count"))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tabflow.functions.recode import recode, standardize_category
 from tabflow.operators import audit, relate, wide
 from tabflow.plans.common import sources
-from tabflow.sources.tables import FOREIGN_KEYS, LAB_CODE_MAX, PRIMARY_KEYS, SCHEMAS, SOURCE_TABLES, read_tables
+from tabflow.sources.tables import FOREIGN_KEYS, LAB_CODE_MAX, PRIMARY_KEYS, SCHEMAS, SOURCE_TABLES, read_tables, stored_table
 
 #: Columns checked by the NULL audit, as (table, column).
 AUDITED_COLUMNS = [("bio", "fibros"), ("bio", "activity"), ("dispat", "sex"), ("dispat", "age"),
@@ -19,7 +19,8 @@ WIDE_SOURCES = ("dispat", "rel11", "bio", "rel12", "indis", "rel13", "inf")
 
 def column_catalog(spark: SparkSession, root: str) -> DataFrame:
     """Every column of the seven source tables with type, nullability, position and NULL count."""
-    return audit.column_catalog(read_tables(spark, root, SOURCE_TABLES)).orderBy("table_name", "ordinal")
+    stored = {name: stored_table(spark, root, name) for name in SOURCE_TABLES}
+    return audit.column_catalog(stored).orderBy("table_name", "ordinal")
 
 
 def table_row_counts(spark: SparkSession, root: str) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tabflow.functions.parsing import parse_number
 from tabflow.operators import profile, relate, wide
 from tabflow.plans.audit import WIDE_TABLE_SQL
-from tabflow.plans.common import output_path, sources, write_table
+from tabflow.plans.common import sources, table_folder, write_table
 
 NUMERIC_COLUMNS = ["age", "fibros", "activity", "got", "gpt", "alb", "tbil", "dbil", "che", "ttt",
                    "ztt", "tcho", "tp", "dur"]
@@ -29,7 +29,10 @@ def _wide_parts(spark: SparkSession, root: str):
     return dispat, wide.chains(rel11, bio, rel12, indis, rel13, inf)
 
 
-def _weighted(spark: SparkSession, root: str, columns: list[str]) -> DataFrame:
+def _weighted(spark: SparkSession, root: str, columns: list[str], values: DataFrame | None = None) -> DataFrame:
+    """Weighted values of some columns, taken from ``values`` where all columns are already counted."""
+    if values is not None:
+        return values.where(F.col("column_name").isin(columns))
     dispat, chain_frames = _wide_parts(spark, root)
     return wide.weighted_values(dispat, chain_frames, columns)
 
@@ -44,43 +47,43 @@ def wide_patient_table(spark: SparkSession, root: str) -> DataFrame:
     return write_table(wide_rows_of(spark, root), spark, "wide_patient_table")
 
 
-def describe_numeric(spark: SparkSession, root: str) -> DataFrame:
+def describe_numeric(spark: SparkSession, root: str, values: DataFrame | None = None) -> DataFrame:
     """Count, mean, sample std, min, exact quartiles and max of the fourteen numeric columns."""
-    wv = profile.weighted_numbers(_weighted(spark, root, NUMERIC_COLUMNS), ["column_name"])
+    wv = profile.weighted_numbers(_weighted(spark, root, NUMERIC_COLUMNS, values), ["column_name"])
     return profile.describe_numeric(wv, NUMERIC_COLUMNS)
 
 
-def describe_categorical(spark: SparkSession, root: str) -> DataFrame:
+def describe_categorical(spark: SparkSession, root: str, values: DataFrame | None = None) -> DataFrame:
     """Count, distinct count, top value and its frequency for sex and Type."""
-    values = _weighted(spark, root, TEXT_COLUMNS)
+    values = _weighted(spark, root, TEXT_COLUMNS, values)
     return profile.describe_categorical(values, TEXT_COLUMNS)
 
 
-def feature_histograms(spark: SparkSession, root: str) -> DataFrame:
+def feature_histograms(spark: SparkSession, root: str, values: DataFrame | None = None) -> DataFrame:
     """Equal-width histograms with the automatic bin rule, empty bins included."""
-    wv = profile.weighted_numbers(_weighted(spark, root, NUMERIC_COLUMNS), ["column_name"])
+    wv = profile.weighted_numbers(_weighted(spark, root, NUMERIC_COLUMNS, values), ["column_name"])
     return profile.histogram(wv)
 
 
-def density_curves(spark: SparkSession, root: str) -> DataFrame:
+def density_curves(spark: SparkSession, root: str, values: DataFrame | None = None) -> DataFrame:
     """Kernel density of each numeric column, also scaled to overlay its histogram."""
-    wv = profile.weighted_numbers(_weighted(spark, root, NUMERIC_COLUMNS), ["column_name"])
+    wv = profile.weighted_numbers(_weighted(spark, root, NUMERIC_COLUMNS, values), ["column_name"])
     curves = profile.kde_curves(wv, ["column_name"])
     widths = profile.histogram_bins(wv).select("column_name", "width")
     return curves.join(widths, "column_name").select(
         "column_name", "point", "x", "density", (F.col("density") * F.col("n") * F.col("width")).alias("count_density"))
 
 
-def box_stats_by_type(spark: SparkSession, root: str) -> DataFrame:
+def box_stats_by_type(spark: SparkSession, root: str, values: DataFrame | None = None) -> DataFrame:
     """Quartiles, whiskers and outliers of each numeric column per raw diagnosis label."""
-    values = _weighted(spark, root, NUMERIC_COLUMNS).where(F.col("Type").isNotNull())
+    values = _weighted(spark, root, NUMERIC_COLUMNS, values).where(F.col("Type").isNotNull())
     wv = profile.weighted_numbers(values, ["column_name", "Type"])
     return profile.box_stats(wv, ["column_name", "Type"])
 
 
-def class_density_curves(spark: SparkSession, root: str) -> DataFrame:
+def class_density_curves(spark: SparkSession, root: str, values: DataFrame | None = None) -> DataFrame:
     """Per-label densities of age, fibros, got and gpt, scaled by the label's share of numbers."""
-    values = _weighted(spark, root, PAIR_COLUMNS).where(F.col("Type").isNotNull())
+    values = _weighted(spark, root, PAIR_COLUMNS, values).where(F.col("Type").isNotNull())
     wv = profile.weighted_numbers(values, ["column_name", "Type"])
     curves = profile.kde_curves(wv, ["column_name", "Type"], pad_bandwidths=3.0)
     totals = wv.groupBy("column_name").agg(F.sum("w").alias("label_total"))
@@ -88,13 +91,13 @@ def class_density_curves(spark: SparkSession, root: str) -> DataFrame:
         "column_name", "Type", "point", "x", "density", (F.col("density") * F.col("n") / F.col("label_total")).alias("scaled"))
 
 
-def _wide_numbers(spark: SparkSession, root: str, columns: list[str], keep: list[str]) -> DataFrame:
-    return profile.parsed_numbers(wide_rows_of(spark, root), columns, keep)
+def _wide_numbers(spark: SparkSession, root: str, rows: DataFrame | None = None) -> DataFrame:
+    return profile.parsed_numbers(wide_rows_of(spark, root) if rows is None else rows, NUMERIC_COLUMNS, [])
 
 
-def correlation_matrix(spark: SparkSession, root: str) -> DataFrame:
+def correlation_matrix(spark: SparkSession, root: str, rows: DataFrame | None = None) -> DataFrame:
     """Pearson correlation of every ordered pair of numeric columns, over rows where both exist."""
-    return profile.correlation_matrix(_wide_numbers(spark, root, NUMERIC_COLUMNS, []), NUMERIC_COLUMNS)
+    return profile.correlation_matrix(_wide_numbers(spark, root, rows), NUMERIC_COLUMNS)
 
 
 def pair_counts_by_type(spark: SparkSession, root: str) -> DataFrame:
@@ -108,39 +111,35 @@ def pair_counts_by_type(spark: SparkSession, root: str) -> DataFrame:
 
 def approx_describe_numeric(spark: SparkSession, root: str) -> DataFrame:
     """Summary statistics with sketch-based quartiles, for columns with many distinct values."""
-    return profile.approx_describe(_wide_numbers(spark, root, NUMERIC_COLUMNS, []), NUMERIC_COLUMNS)
+    return profile.approx_describe(_wide_numbers(spark, root), NUMERIC_COLUMNS)
 
 
 def explore_patient_profile(spark: SparkSession, root: str) -> DataFrame:
     """Run the whole exploration and store each report; returns (report, rows, path).
 
-    The wide table is stored once for later ad-hoc use; every report is written next to it.
+    The wide table, the patients' multiplicities and the weighted values are stored once and shared
+    by the reports.
     """
+    dispat, chain_frames = _wide_parts(spark, root)
+    mult = wide.stored_multiplicities(dispat, chain_frames)
+    values = wide.weighted_values(dispat, chain_frames, TEXT_COLUMNS + NUMERIC_COLUMNS, mult)
+    rows = wide_patient_table(spark, root)
     reports = {
-        "wide_patient_table": wide_patient_table,
-        "describe_numeric": describe_numeric,
-        "describe_categorical": describe_categorical,
-        "null_profile_wide": _null_profile,
-        "feature_histograms": feature_histograms,
-        "density_curves": density_curves,
-        "box_stats_by_type": box_stats_by_type,
-        "correlation_matrix": correlation_matrix,
-        "pair_counts_by_type": pair_counts_by_type,
-        "class_density_curves": class_density_curves,
+        "describe_numeric": describe_numeric(spark, root, values),
+        "describe_categorical": describe_categorical(spark, root, values),
+        "null_profile_wide": wide.missing_counts(dispat, chain_frames, relate.WIDE_COLUMNS, mult, values),
+        "feature_histograms": feature_histograms(spark, root, values),
+        "density_curves": density_curves(spark, root, values),
+        "box_stats_by_type": box_stats_by_type(spark, root, values),
+        "correlation_matrix": correlation_matrix(spark, root, rows),
+        "pair_counts_by_type": pair_counts_by_type(spark, root),
+        "class_density_curves": class_density_curves(spark, root, values),
     }
-    rows = []
-    for name, job in reports.items():
-        df = job(spark, root)
-        if name != "wide_patient_table":
-            df = write_table(df, spark, f"profile_{name}", view=False)
-        rows.append((name, df.count(), output_path(spark, "tables", name if name == "wide_patient_table"
-                                                      else f"profile_{name}")))
-    return spark.createDataFrame(rows, "report string, rows long, path string")
-
-
-def _null_profile(spark: SparkSession, root: str) -> DataFrame:
-    dispat, chain_frames = _wide_parts(spark, root)
-    return wide.missing_counts(dispat, chain_frames, relate.WIDE_COLUMNS)
+    out = [("wide_patient_table", rows.count(), table_folder(spark, "wide_patient_table"))]
+    for name, report in reports.items():
+        stored = write_table(report, spark, f"profile_{name}", view=False)
+        out.append((name, stored.count(), table_folder(spark, f"profile_{name}")))
+    return spark.createDataFrame(out, "report string, rows long, path string")
 
 
 # Reference SQL (DuckDB dialect) over the source tables registered under their own names.

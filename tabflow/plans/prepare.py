@@ -7,19 +7,19 @@ from pyspark.sql import functions as F
 
 from tabflow.operators import clean, relate
 from tabflow.plans.common import output_path, publish_view, sources, write_table
+from tabflow.session import materialize
 from tabflow.sources.csv_io import export_csv
 
 FEATURE_SOURCES = ("dispat", "rel12", "indis", "rel11", "bio")
 
 
-def feature_rows_of(spark: SparkSession, root: str, keep_arrival: bool = False) -> DataFrame:
-    dispat, rel12, indis, rel11, bio = sources(spark, root, *FEATURE_SOURCES)
-    return relate.feature_rows(dispat, rel12, indis, rel11, bio, keep_arrival=keep_arrival)
+def feature_rows_of(spark: SparkSession, root: str) -> DataFrame:
+    return relate.feature_rows(*sources(spark, root, *FEATURE_SOURCES))
 
 
 def feature_table(spark: SparkSession, root: str) -> DataFrame:
     """Labelled feature rows (patient x panel x biopsy), published as a view and exported as CSV."""
-    rows = publish_view(feature_rows_of(spark, root), "feature_table")
+    rows = write_table(feature_rows_of(spark, root), spark, "feature_table")
     export_csv(rows, output_path(spark, "exports", "feature_table"))
     return rows
 
@@ -32,7 +32,7 @@ def source_means(spark: SparkSession, root: str) -> DataFrame:
 
 def clean_patient_rows(spark: SparkSession, root: str) -> DataFrame:
     """The clean patient rows, not yet stored."""
-    return clean.clean_patients(feature_rows_of(spark, root, keep_arrival=True), source_means(spark, root))
+    return clean.clean_patients(clean.first_details(*sources(spark, root, *FEATURE_SOURCES)), source_means(spark, root))
 
 
 def clean_patients(spark: SparkSession, root: str) -> DataFrame:
@@ -47,11 +47,10 @@ def ml_ready_patients(spark: SparkSession, root: str) -> DataFrame:
 
 def class_share_rows_vs_patients(spark: SparkSession, root: str) -> DataFrame:
     """Each label's share of patients beside its share of joined feature rows."""
-    rows = feature_rows_of(spark, root)
-    per_label = rows.groupBy("target").agg(
-        F.count_distinct("m_id").alias("patients"), F.count(F.lit(1)).alias("rows"))
-    totals = rows.agg(F.count_distinct("m_id").alias("all_patients"), F.count(F.lit(1)).alias("all_rows"))
-    totals_row = relate.scalar_row(totals)
+    per_label = materialize(feature_rows_of(spark, root).groupBy("target").agg(
+        F.count_distinct("m_id").alias("patients"), F.count(F.lit(1)).alias("rows")), "label-counts")
+    # a patient has one label, so the labels' patients add up to all patients
+    totals_row = relate.scalar_row(per_label.agg(F.sum("patients").alias("all_patients"), F.sum("rows").alias("all_rows")))
     return per_label.select(
         "target", "patients", "rows",
         (F.col("patients") / F.lit(totals_row["all_patients"])).alias("patient_share"),
@@ -86,52 +85,6 @@ SOURCE_MEANS_SQL = "SELECT " + ", ".join(
        f"(SELECT avg({_num('fibros')}) FROM bio) AS mean_fibros",
        f"(SELECT avg({_num('activity')}) FROM bio) AS mean_activity"])
 
-_CLEAN_NUMBERS = ["age", "fibros", "activity", "got", "gpt", "alb", "tbil", "dbil", "che", "ttt",
-                  "ztt", "tcho", "tp"]
-
-CLEAN_PATIENTS_SQL = f"""
-WITH cand AS (
-  SELECT d.m_id, d.sex, d.age, d.Type, b.fibros, b.activity, i.got, i.gpt, i.alb, i.tbil, i.dbil,
-         i.che, i.ttt, i.ztt, i.tcho, i.tp, c.in_id, a.b_id, i.received_at
-  FROM dispat d
-  JOIN rel12 c ON c.m_id = d.m_id
-  JOIN indis i ON i.in_id = c.in_id
-  JOIN rel11 a ON a.m_id = d.m_id
-  JOIN bio b ON b.b_id = a.b_id
-  WHERE d.Type IS NOT NULL
-),
-first AS (
-  SELECT * FROM cand
-  QUALIFY row_number() OVER (PARTITION BY m_id ORDER BY in_id, b_id, received_at DESC) = 1
-),
-means AS ({SOURCE_MEANS_SQL})
-SELECT f.m_id,
-       coalesce(f.sex, 'Unknown') AS sex,
-       CASE WHEN lower(f.sex) IN ('m', 'male') THEN 'M'
-            WHEN lower(f.sex) IN ('f', 'female') THEN 'F'
-            ELSE coalesce(f.sex, 'Unknown') END AS sex_standardized,
-       {", ".join(f"coalesce({_num('f.' + c)}, m.mean_{c}) AS {'albumin_level' if c == 'alb' else c}"
-                  for c in _CLEAN_NUMBERS)},
-       CASE f.Type WHEN 'AH' THEN 'Acute_Hepatitis' WHEN 'CH' THEN 'Chronic_Hepatitis'
-                   WHEN 'LC' THEN 'Liver_Cirrhosis' ELSE f.Type END AS target
-FROM first f, means m
-"""
-
-ML_READY_PATIENTS_SQL = f"""
-WITH c AS ({CLEAN_PATIENTS_SQL}),
-s AS (SELECT avg(got) mg, stddev_samp(got) sg, avg(gpt) mp, stddev_samp(gpt) sp,
-             avg(albumin_level) ma, stddev_samp(albumin_level) sa, avg(tbil) mt, stddev_samp(tbil) st,
-             avg(dbil) md, stddev_samp(dbil) sd FROM c)
-SELECT m_id, sex_standardized, age, fibros, activity,
-       (got - mg) / nullif(sg, 0) AS got_normalized,
-       (gpt - mp) / nullif(sp, 0) AS gpt_normalized,
-       (albumin_level - ma) / nullif(sa, 0) AS albumin_normalized,
-       (tbil - mt) / nullif(st, 0) AS tbil_normalized,
-       (dbil - md) / nullif(sd, 0) AS dbil_normalized,
-       che, ttt, ztt, tcho, tp, target
-FROM c, s
-"""
-
 CLASS_SHARE_ROWS_VS_PATIENTS_SQL = f"""
 WITH f AS ({FEATURE_TABLE_SQL})
 SELECT target, count(DISTINCT m_id) AS patients, count(*) AS rows,

@@ -11,9 +11,8 @@ from pyspark.sql import functions as F
 from tabflow.functions.arrays import one_hot_col
 from tabflow.functions.parsing import parse_number
 from tabflow.operators.split import exact_split
-from tabflow.plans.common import output_path, write_table
-from tabflow.plans.prepare import (CLEAN_PATIENTS_SQL, FEATURE_TABLE_SQL, clean_patient_rows,
-                                   feature_rows_of)
+from tabflow.plans.common import output_path, source_state, write_table
+from tabflow.plans.prepare import FEATURE_SOURCES, FEATURE_TABLE_SQL, clean_patient_rows, feature_rows_of
 from tabflow.session import materialize
 from tabflow.sources.csv_io import export_csv
 
@@ -33,10 +32,11 @@ _STORED_SPLITS: dict[tuple, DataFrame] = {}
 def split_rows(spark: SparkSession, root: str, seed: int = SPLIT_SEED) -> DataFrame:
     """Feature rows with ``split``: exactly 80% of each target class in train.
 
-    The split of a source folder is computed and stored once per application; every job that
-    needs it (checks, label map, scaler, hold-out, training, exports) reads the stored rows.
+    The split of a source folder is computed and stored once per application, and again when the
+    folder's files change; every job that needs it (checks, label map, scaler, hold-out, training,
+    exports) reads the stored rows.
     """
-    key = (spark.sparkContext.applicationId, root, seed)
+    key = (spark.sparkContext.applicationId, source_state(spark, root, *FEATURE_SOURCES), seed)
     if key not in _STORED_SPLITS:
         rows = exact_split(feature_rows_of(spark, root), LABEL, TRAIN_FRACTION, seed)
         _STORED_SPLITS[key] = materialize(rows, "feature-split")
@@ -161,9 +161,6 @@ FROM ({source})
 
 STRATIFIED_SPLIT_SQL = _split_sql(FEATURE_TABLE_SQL, "target", _ALL, _ALL, "42", 4, 5, "split", "train", "test")
 
-PATIENT_LEVEL_SPLIT_SQL = _split_sql(f"SELECT m_id, target FROM ({CLEAN_PATIENTS_SQL})", "target",
-                                     ["m_id", "target"], ["m_id"], "42", 4, 5, "split", "train", "test")
-
 _NUM_OK = " AND ".join(
     f"regexp_full_match(trim({c}), '[+-]?[0-9]+(\\.[0-9]+)?')" for c in FEATURES) + " AND target IS NOT NULL"
 _NOT_NULL = " AND ".join(f"{c} IS NOT NULL" for c in FEATURES + ["target"])

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,7 +10,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tabflow.plans.common import output_path, sources
-from tabflow.plans.split import LABEL, split_rows
+from tabflow.plans.split import split_rows
+from tabflow.session import materialize
 from tabflow.sources.csv_io import export_csv, read_csv, reconcile
 from tabflow.sources.tables import RAW_TABLES, SCHEMAS
 
@@ -30,7 +32,7 @@ def export_tables(spark: SparkSession, root: str, target: str, names: list[str]
         written = read_csv(spark, f"{target}/{name}", SCHEMAS[name])
         out.append(written.agg(F.count(F.lit(1)).alias("rows_written"))
                    .select(F.lit(name).alias("table_name"), "rows_written"))
-    return _union(out)
+    return materialize(_union(out), "csv-counts")
 
 
 def export_tables_to_csv(spark: SparkSession, root: str) -> DataFrame:
@@ -40,7 +42,7 @@ def export_tables_to_csv(spark: SparkSession, root: str) -> DataFrame:
 
 def csv_round_trip_tables(spark: SparkSession, root: str) -> DataFrame:
     """Write CSV copies, read them back with each table's own schema, and reconcile the rows."""
-    target = output_path(spark, "csv_round_trip")
+    target = output_path(spark, "csv_round_trip", uuid.uuid4().hex[:10])
     parts = []
     for name, df in zip(RAW_TABLES, sources(spark, root, *RAW_TABLES)):
         export_csv(df, f"{target}/{name}")
@@ -57,9 +59,7 @@ SPLIT_CSV_SCHEMA = T.StructType(
 
 
 def check_part(df: DataFrame, side: str) -> None:
-    """Reject a split part without the label column or without rows."""
-    if LABEL not in df.columns:
-        raise ValueError(f"{side} part has no '{LABEL}' column")
+    """Reject a split part without rows; the reader has checked its header against the schema."""
     if df.limit(1).count() == 0:
         raise ValueError(f"{side} part is empty")
 
@@ -67,7 +67,7 @@ def check_part(df: DataFrame, side: str) -> None:
 def read_split_csv(spark: SparkSession, root: str) -> DataFrame:
     """Export train and test as CSV, read them back with an explicit schema, and reconcile."""
     split = split_rows(spark, root)
-    target = output_path(spark, "split_csv")
+    target = output_path(spark, "split_csv", uuid.uuid4().hex[:10])
     parts = []
     for side in ("train", "test"):
         part = split.where(F.col("split") == side).drop("split")

@@ -33,6 +33,7 @@ READ_OPTIONS = {
     **CSV_OPTIONS,
     "emptyValue": EMPTY_MARKER,
     "multiLine": "true",
+    "enforceSchema": "false",
     "mode": "FAILFAST",
 }
 
@@ -43,7 +44,10 @@ def export_csv(df: DataFrame, uri: str, mode: str = "overwrite") -> None:
 
 
 def read_csv(spark: SparkSession, uri: str, schema: T.StructType | None = None) -> DataFrame:
-    """Read a CSV folder with a header; with ``schema`` the types are fixed, else inferred."""
+    """Read a CSV folder with a header; with ``schema`` the types are fixed, else inferred.
+
+    A header that differs from the schema in names or order is an error, not a silent swap.
+    """
     reader = spark.read.options(**READ_OPTIONS)
     if schema is None:
         df = reader.option("inferSchema", "true").csv(uri)

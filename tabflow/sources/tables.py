@@ -65,18 +65,21 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
+def stored_table(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """One source table with the columns its files have."""
+    return spark.read.parquet(table_path(root, name))
+
+
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read one source table from a folder of tables with its explicit schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(root, name))
+    """One source table with its explicit schema; files that lack one of its columns are rejected."""
+    schema = SCHEMAS[name]
+    missing = set(schema.names) - set(stored_table(spark, root, name).columns)
+    if missing:
+        raise ValueError(f"{name} has no column {', '.join(sorted(missing))}")
+    return spark.read.schema(schema).parquet(table_path(root, name))
 
 
 def read_tables(spark: SparkSession, root: str, names: list[str] | None = None) -> dict[str, DataFrame]:
     """Read several source tables into a name-to-DataFrame mapping."""
     return {name: read_table(spark, root, name) for name in (names or RAW_TABLES)}
 
-
-def scan_table(spark: SparkSession, name_or_path: str) -> DataFrame:
-    """Read all of a catalog table or view by name, or a Parquet path."""
-    if "/" in name_or_path or name_or_path.endswith(".parquet"):
-        return spark.read.parquet(name_or_path)
-    return spark.table(name_or_path)

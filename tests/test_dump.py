@@ -3,6 +3,7 @@
 import pytest
 
 from dump_reader import parse
+from tabflow.functions import parsing
 from tabflow.sources import sqldump
 from tabflow.sources.tables import read_table
 
@@ -104,3 +105,17 @@ def test_append_panels_adds_only_new_ids(spark, sf001, dump_lines):
     parsed, _ = sqldump.parse_lab_panels(read_table(spark, sf001, "sqldump"))
     again = merge.append_absent_panels(out, merge.latest_dump_panels(parsed))
     assert again.count() == len(rows)
+
+
+def test_text_that_fits_no_field_is_quarantined(spark):
+    """Made-up lines: a doubled quote and an id with a line break must not pass as shorter values."""
+    lines = [(1, "INSERT INTO `dispat` VALUES (1,'it''s','1','0'),(2,'M','1','0');")]
+    rows, rejected = sqldump.parse_patients(spark.createDataFrame(lines, "line_no long, text string"))
+    assert [r.m_id for r in rows.collect()] == [2]
+    assert [(r.tuple_no, r.reason) for r in rejected.collect()] == [(1, "unreadable_text")]
+
+
+def test_line_breaks_do_not_pass_as_numbers(spark):
+    texts = spark.createDataFrame([("1\n",), ("3.5\n",), (" 2 ",), ("4.5",)], "t string")
+    got = texts.select(parsing.parse_number("t").alias("n"), parsing.code_value("t", 9).alias("c")).collect()
+    assert [tuple(r) for r in got] == [(None, None), (None, None), (2.0, 2), (4.5, None)]

@@ -2,9 +2,12 @@
 
 import os
 
+import numpy as np
+import pandas as pd
 import pytest
 
 from sql_check import assert_same_rows, duck
+from tabflow.operators import profile
 from tabflow.plans import explore
 
 CASES = [
@@ -44,3 +47,13 @@ def test_explore_job_writes_every_report(spark, sf0001):
     rows = {r.report: r.rows for r in explore.explore_patient_profile(spark, sf0001).collect()}
     assert rows["correlation_matrix"] == 196
     assert rows["describe_numeric"] == 14
+
+
+def test_correlation_of_large_values_with_a_small_spread(spark):
+    rng = np.random.default_rng(1)
+    flag = rng.integers(0, 2, 500)
+    data = {"large": 1e8 + rng.normal(size=500) + flag, "flag": flag.astype(float), "same": np.full(500, 3e7)}
+    table = spark.createDataFrame(pd.DataFrame(data))
+    got = {(r.col_a, r.col_b): r.r for r in profile.correlation_matrix(table, list(data)).collect()}
+    assert got["large", "flag"] == pytest.approx(np.corrcoef(data["large"], flag)[0, 1], abs=1e-6)
+    assert got["large", "large"] == 1 and got["same", "same"] is None and got["same", "flag"] is None

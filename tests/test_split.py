@@ -1,6 +1,8 @@
 """Split jobs against reference SQL, plus the split laws on made-up rows."""
 
 import os
+import shutil
+from collections import Counter
 
 import pytest
 from hypothesis import given, settings
@@ -12,7 +14,6 @@ from tabflow.plans import split
 
 CASES = [
     (split.stratified_split, split.STRATIFIED_SPLIT_SQL),
-    (split.patient_level_split, split.PATIENT_LEVEL_SPLIT_SQL),
     (split.validation_holdout, split.VALIDATION_HOLDOUT_SQL),
     (split.validate_training_data, split.VALIDATE_TRAINING_DATA_SQL),
     (split.label_encoding, split.LABEL_ENCODING_SQL),
@@ -27,6 +28,27 @@ def test_matches_reference_sql(spark, job, sql, root_name):
     assert_same_rows(job(spark, root), duck(root), sql)
 
 
+def test_patients_split_exactly_per_class(spark, sf001):
+    rows = split.patient_level_split(spark, sf001).collect()
+    sizes, train = Counter(r.target for r in rows), Counter(r.target for r in rows if r.split == "train")
+    assert len({r.m_id for r in rows}) == len(rows)
+    assert all(train[c] == n * 4 // 5 for c, n in sizes.items())
+    assert sorted(rows) == sorted(split.patient_level_split(spark, sf001).collect())
+
+
+def test_split_follows_changed_tables_and_alternating_folders(spark, tmp_path, sf0001, sf001):
+    names = ["dispat", "rel12", "indis", "rel11", "bio"]
+    for name in names:
+        shutil.copy(os.path.join(sf0001, f"{name}.parquet"), tmp_path)
+    first = split.stratified_split(spark, str(tmp_path))
+    n = first.count()
+    other = split.stratified_split(spark, sf001)
+    links = spark.read.parquet(os.path.join(sf0001, "rel12.parquet")).limit(100).toPandas()
+    links.to_parquet(tmp_path / "rel12.parquet", index=False)
+    assert split.stratified_split(spark, str(tmp_path)).count() < n
+    assert first.count() == n and other.count() > n
+
+
 def test_class_sizes_give_floor_of_80_percent(spark):
     # classes of 1, 4, 5 and 11 rows
     rows = [(i, c) for c, n in [("a", 1), ("b", 4), ("c", 5), ("d", 11)] for i in range(n)]
@@ -43,7 +65,6 @@ def test_split_laws(spark, rows, partitions):
     df = spark.createDataFrame(rows, "v bigint, cls string").repartition(partitions)
     out = exact_split(df, "cls", 0.8, 7).collect()
     assert sorted(((r.v, r.cls) for r in out), key=repr) == sorted(rows, key=repr)
-    from collections import Counter
     sizes = Counter(c for _, c in rows)
     train = Counter(r.cls for r in out if r.split == "train")
     for c, n in sizes.items():

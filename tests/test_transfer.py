@@ -3,9 +3,12 @@
 import os
 
 import pytest
+from pyspark.sql import types as T
 
 from sql_check import duck
 from tabflow.plans import transfer
+from tabflow.sources.csv_io import export_csv, read_csv
+from tabflow.sources.tables import read_table
 
 
 @pytest.mark.parametrize("root_name", ["sf0.01", "odd"])
@@ -32,7 +35,15 @@ def test_split_csv_reconciles(spark, sf001):
         assert r.rows_missing == 0 and r.rows_extra == 0 and r.rows_read > 0
 
 
-def test_missing_label_is_rejected(spark):
-    df = spark.createDataFrame([(1, "a")], "m_id bigint, sex string")
-    with pytest.raises(ValueError):
-        transfer.check_part(df, "train")
+@pytest.mark.parametrize("columns", [["m_id", "sex"], ["m_id", "age", "sex", "target"]])
+def test_missing_or_reordered_columns_are_rejected(spark, tmp_path, columns):
+    schema = T.StructType([T.StructField(c, T.StringType()) for c in ("m_id", "sex", "age", "target")])
+    export_csv(spark.createDataFrame([tuple("1" for _ in columns)], columns), str(tmp_path / "part"))
+    with pytest.raises(Exception, match="(?i)header"):
+        read_csv(spark, str(tmp_path / "part"), schema).collect()
+
+
+def test_table_without_a_column_is_rejected(spark, tmp_path):
+    spark.createDataFrame([(1, "2")], "b_id long, activity string").write.parquet(str(tmp_path / "bio.parquet"))
+    with pytest.raises(ValueError, match="fibros"):
+        read_table(spark, str(tmp_path), "bio")
