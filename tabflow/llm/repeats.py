@@ -183,7 +183,9 @@ def repeated_runs(rows: DataFrame, length: int = LENGTH, gram: int = GRAM, index
                                                  [ROW, "first", "n", "part", "digest"])
 
     every = materialize(rows.mapInArrow(cut, f"{ROW} long, first long, n long, part long, digest long"), "fragments")
-    often = every.groupBy("part").agg(F.count("*").alias("_n")).where("_n > 1").select("part")
+    # Stored, so that the join below has a plain shuffle on both sides, and Spark can split a part
+    # that fills a large share of the corpus.
+    often = materialize(every.groupBy("part").agg(F.count("*").alias("_n")).where("_n > 1").select("part"), "often")
     shared = materialize(every.join(often, "part"), "shared")
     discard(every)
 
