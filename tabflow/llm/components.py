@@ -2,8 +2,10 @@
 
 Alternates the large-star and small-star steps of Kiveris et al. (2014): each step ties the
 neighbours of a node to the smallest of them, until every component is a star around its smallest
-node.  A step is one aggregate and one join over the links; each round is stored, so a lost
-executor costs one round at most and no list of links or nodes reaches the driver.
+node.  A step is one aggregate and one join over the links.  The aggregate is stored first, which
+leaves the join plain shuffles that Spark can split, however many links the centre of a star has.
+Each round is stored too, so a lost executor costs one round at most, and no list of links or nodes
+reaches the driver.
 """
 
 from __future__ import annotations
@@ -19,7 +21,7 @@ def _star(links: DataFrame, large: bool) -> DataFrame:
     flipped = links.select(F.col("b").alias("a"), F.col("a").alias("b"))
     around = links.unionByName(flipped) if large else links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
     least = around.groupBy("a").agg(F.min("b").alias("least"))
-    least = least.select("a", F.least("a", "least").alias("least"))
+    least = materialize(least.select("a", F.least("a", "least").alias("least")), "least")
     tied = around.join(least, "a")
     if large:
         out = tied.where("b > a").select(F.col("b").alias("a"), F.col("least").alias("b"))
@@ -43,6 +45,6 @@ def components(links: DataFrame) -> DataFrame:
         now = stored
         seen = now.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
         if seen == state:
-            return now.select(F.col("a").alias("node"), F.col("b").alias("component")).unionByName(
-                now.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct())
+            return materialize(now.select(F.col("a").alias("node"), F.col("b").alias("component")).unionByName(
+                now.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct()), "components")
         state = seen

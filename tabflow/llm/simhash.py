@@ -167,7 +167,7 @@ def near_groups(documents: DataFrame, id_col: str = "doc_id", text_col: str = "t
     placed = marked.join(found, marked["fp"] == found["node"], "left").withColumn("component", F.coalesce("component", "fp"))
     placed = materialize(placed.select(ROW, "id", "fp", "component"), "placed")
     first = F.min(F.struct(F.col("id").isNull().alias("none"), "id", F.col(ROW).alias("row"))).alias("first")
-    heads = placed.groupBy("component").agg(first)
+    heads = materialize(placed.groupBy("component").agg(first), "heads")
     return placed.join(heads, "component").select(
         ROW, "id", F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), F.col("first.id").alias("component_id"),
         (F.col(ROW) == F.col("first.row")).alias("kept"))

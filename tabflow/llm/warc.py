@@ -41,7 +41,7 @@ def plan_records(pages: DataFrame, revisit_bytes: int = REVISIT_BYTES) -> DataFr
     sized = materialize(pages.select(ROW, "id", F.octet_length("payload").cast("long").alias("size"), F.sha1("payload").alias("digest")), "digests")
     last = sized.where(F.col("size") >= revisit_bytes).groupBy("digest").agg(
         F.max(F.struct(F.col("id").isNotNull().alias("named"), "id", ROW)).alias("last"), F.count("*").alias("n")).where("n > 1")
-    last = last.select("digest", F.col(f"last.{ROW}").alias("target_row"), F.col("last.id").alias("target_id"))
+    last = materialize(last.select("digest", F.col(f"last.{ROW}").alias("target_row"), F.col("last.id").alias("target_id")), "responses")
     joined = sized.join(last, "digest", "left")
     revisits = (F.col("size") >= revisit_bytes) & (F.col(ROW) != F.col("target_row"))
     return joined.select(ROW, "size", "digest", *[F.when(revisits, F.col(c)).alias(c) for c in ("target_row", "target_id")])
