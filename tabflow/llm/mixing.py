@@ -2,12 +2,14 @@
 
 The words of each source are counted; targets follow from the weights, and a source's rate is its
 target over its size.  A document is emitted floor(rate) times, plus once more with probability
-equal to the fraction, drawn from a hash of its id, so that a rerun gives the same mix.
+equal to the fraction, drawn from a hash of its id, so that a rerun gives the same mix.  A few very
+long documents can pull a source off its target, so several seeds are tried and each source takes
+the one that comes nearest.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabflow.llm.rows import WORD, numbered, pick, ranked, without
@@ -17,6 +19,8 @@ from tabflow.session import materialize
 MAX_REPEATS = 3
 #: Weights of the sources in code-point order, starting over after the last.
 WEIGHTS = (1, 2, 3)
+#: Seeds tried for each source.
+TRIES = 16
 
 
 def word_count(text):
@@ -51,6 +55,19 @@ def source_targets(sizes: DataFrame, weights=WEIGHTS, max_repeats: int = MAX_REP
     return sources.select("source", "source_size", target.alias("target"), rate.alias("rate"))
 
 
+def drawn(id_col: str, seed: int, attempt) -> Column:
+    """A number in [0, 1) that the id, the seed and the attempt decide."""
+    return F.shiftrightunsigned(F.xxhash64(id_col, F.lit(seed), attempt), 11) / F.lit(float(1 << 53))
+
+
+def nearest_attempts(rated: DataFrame, seed: int) -> DataFrame:
+    """Per source, the attempt whose draws bring its words nearest to the target."""
+    extra = [F.sum(F.when(drawn("id", seed, F.lit(i)) < F.col("part"), F.col("size")).otherwise(0)) for i in range(TRIES)]
+    wanted = F.first("target") - F.first("whole") * F.first("source_size")
+    off = F.array_min(F.array(*[F.struct(F.abs(e - wanted).alias("off"), F.lit(i).alias("attempt")) for i, e in enumerate(extra)]))
+    return materialize(rated.groupBy("source").agg(off["attempt"].alias("attempt")), "attempts")
+
+
 def plan_copies(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source",
                 seed: int = 42, weights=WEIGHTS, max_repeats: int = MAX_REPEATS) -> DataFrame:
     """How often each document goes into the mix.
@@ -62,11 +79,13 @@ def plan_copies(documents: DataFrame, id_col: str = "doc_id", text_col: str = "t
     rows = numbered(pick(documents, id=id_col, text=text_col, source=source_col))
     sized = materialize(rows.select("_row", "id", "source", word_count(F.col("text")).alias("size")), "sizes")
     targets = source_targets(sized.groupBy("source").agg(F.sum("size").alias("source_size")), weights, max_repeats)
-    draw = F.shiftrightunsigned(F.xxhash64("id", F.lit(seed)), 11) / F.lit(float(1 << 53))
     whole = F.floor("rate")
-    copies = (whole + (draw < F.col("rate") - whole).cast("int")).cast("int")
-    return (sized.alias("d").join(targets.alias("t"), F.col("d.source").eqNullSafe(F.col("t.source")))
-            .select("_row", "id", "size", "source_size", "target", copies.alias("copies")))
+    rated = (sized.alias("d").join(targets.alias("t"), F.col("d.source").eqNullSafe(F.col("t.source")))
+             .select("_row", "id", "d.source", "size", "source_size", "target", whole.alias("whole"), (F.col("rate") - whole).alias("part")))
+    chosen = nearest_attempts(rated, seed)
+    copies = F.col("whole") + (drawn("id", seed, F.col("attempt")) < F.col("part")).cast("int")
+    return (rated.alias("r").join(chosen.alias("c"), F.col("r.source").eqNullSafe(F.col("c.source")))
+            .select("_row", "id", "size", "source_size", "target", copies.cast("int").alias("copies")))
 
 
 def mix(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source",

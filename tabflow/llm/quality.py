@@ -1,8 +1,8 @@
 """Quality rules whose cutoffs are certified on labelled documents.
 
 A rule set rejects a document if any of its measures (share of symbols, of capitals, of repeated
-words, mean word length) is above a cutoff.  One half of the labelled documents proposes rule sets
-of growing strictness; the other half certifies them, per stratum (language).  A rule set may be
+words, mean word length) is above a cutoff.  A quarter of the labelled documents proposes rule sets
+of growing strictness; the other three certify them, per stratum (language).  A rule set may be
 used in a stratum only if an exact binomial test shows that it rejects at most a ``risk`` share of
 the stratum's good documents.  Strictness levels are tested in a fixed order, up to the first that
 fails, which needs no correction among levels; between strata the error rate is divided
@@ -28,7 +28,7 @@ CAPITALS = b"ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 #: Words in a window that counts as repeated when the text has it twice.
 WINDOW = 5
 COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
-#: Share of the proposing half's good documents that each level cuts off by each measure.
+#: Share of the proposing quarter's good documents that each level cuts off by each measure.
 LEVELS = (0.0, 0.0005, 0.001, 0.002, 0.005, 0.01)
 #: Largest share of good documents a stratum may lose, and the probability that this fails.
 RISK, ERROR = 0.02, 0.05
@@ -112,16 +112,16 @@ def certify(labelled: DataFrame, risk: float = RISK, error: float = ERROR, level
     to certify anything is left out, and so loses none.
     """
     names = list(measures())
-    good = materialize(labelled.select("stratum", F.pmod(F.xxhash64("id", F.lit("half")), F.lit(2)).alias("half"),
+    good = materialize(labelled.select("stratum", F.pmod(F.xxhash64("id", F.lit("part")), F.lit(4)).alias("part"),
                                        *[c.alias(n) for n, c in measures().items()]), "labelled")
     tails = F.array(*[F.lit(1 - t) for t in levels])
-    proposed = good.where("half = 0").agg(*[F.percentile_approx(n, tails, 100_000).alias(n) for n in names])
+    proposed = good.where("part = 0").agg(*[F.percentile_approx(n, tails, 100_000).alias(n) for n in names])
     proposed = F.broadcast(proposed.select(F.posexplode(F.arrays_zip(*names)).alias("level", "cut")))
     rejected = F.lit(False)
     for n in names:
         rejected |= F.col(n) > F.col(f"cut.{n}")
     # one row of cutoffs per level
-    tried = (good.where("half = 1").crossJoin(proposed).groupBy("stratum", "level", "cut")
+    tried = (good.where("part > 0").crossJoin(proposed).groupBy("stratum", "level", "cut")
              .agg(F.count("*").alias("n"), F.count_if(rejected).alias("lost")))
     tried = materialize(tried, "tried")
     strata = max(1, tried.select("stratum").distinct().count())

@@ -35,11 +35,20 @@ def test_copies_follow_the_rate_and_repeat(spark):
     plan = mixing.plan_copies(documents).collect()
     for source in range(4):
         part = [r for r in plan if r["id"] % 4 == source]
-        assert sum(r["size"] * r["copies"] for r in part) == pytest.approx(part[0]["target"], rel=0.06)
+        assert sum(r["size"] * r["copies"] for r in part) == pytest.approx(part[0]["target"], rel=0.01)
         assert max(r["copies"] for r in part) - min(r["copies"] for r in part) <= 1
     assert sorted(plan) == sorted(mixing.plan_copies(documents).collect())
 
 
+def test_long_documents_do_not_pull_a_source_off_its_target(spark):
+    documents = spark.createDataFrame(
+        [(i, "w " * (3000 if i < 30 else 50), "en", f"s{i % 3}") for i in range(900)], "doc_id long, text string, lang string, source string")
+    plan = mixing.plan_copies(documents).collect()
+    for source in range(3):
+        part = [r for r in plan if r["id"] % 3 == source]
+        assert sum(r["size"] * r["copies"] for r in part) == pytest.approx(part[0]["target"], rel=0.05)
+
+
 def test_odd_rows(spark):
     documents = odd_documents(spark)
     plan = mixing.plan_copies(documents).collect()
