@@ -33,6 +33,8 @@ SPLIT = (rf"'s|'t|'re|'ve|'m|'ll|'d| ?\p{{L}}+| ?\p{{N}}+| ?[^{_WHITE}\p{{L}}\p{
          rf"|[{_WHITE}]+(?![^{_WHITE}])|[{_WHITE}]+")
 #: Distinct words after which a block is closed.
 BLOCK_WORDS = 500_000
+#: Texts whose words are numbered at a time.
+TEXTS = 1500
 
 
 def special_tokens(tokenizer: str) -> list[str]:
@@ -74,9 +76,9 @@ def unpack(data: np.ndarray) -> np.ndarray:
 
 
 def _blocks(batches: Iterator[pa.RecordBatch], block_words: int):
-    """Number the words of a partition: yields each batch with its block, new words and word numbers."""
-    part, block, seen = TaskContext.get().partitionId() << 24, 0, {}
-    for batch in batches:
+    """Number the words of a partition: yields some texts with their block, new words and word numbers."""
+    part, block, seen = TaskContext.get().partitionId() << 10, 0, {}
+    for batch in (b.slice(at, TEXTS) for b in batches for at in range(0, b.num_rows, TEXTS)):
         words = batch.column("words")
         coded = pc.dictionary_encode(words.flatten())
         known = len(seen)
@@ -101,8 +103,8 @@ def encode(documents: DataFrame, tokenizer: str, id_col: str = "doc_id", text_co
         for _, block, new, known, _ in _blocks(batches, block_words):
             for at in range(0, len(new), 50_000):
                 part = new[at:at + 50_000]
-                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(part), block)), pa.array(np.arange(len(part)) + known + at),
-                                                  pa.array(part, pa.string())], ["block", "number", "word"])
+                yield pa.RecordBatch.from_arrays([pa.array((block << 32) + known + at + np.arange(len(part))), pa.array(part, pa.string())],
+                                                 ["place", "word"])
 
     def list_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, block, _, _, numbers in _blocks(batches, block_words):
@@ -122,19 +124,23 @@ def encode(documents: DataFrame, tokenizer: str, id_col: str = "doc_id", text_co
             coded = pc.dictionary_encode(batch.column("word"))
             spelled = coded.dictionary.to_pylist()
             new = spelled[1:] if spelled and spelled[0] == last else spelled
-            ids = [np.array(e.ids, "<u4").tobytes() for e in model.encode_batch_fast(new, add_special_tokens=False)]
+            found = [e.ids for e in model.encode_batch_fast(new, add_special_tokens=False)]
+            data, sizes = pack(np.fromiter((i for ids in found for i in ids), np.int64))
+            ends = np.r_[0, np.cumsum(sizes, dtype=np.int64)][np.r_[0, np.cumsum([len(ids) for ids in found], dtype=np.int64)]]
+            ids = _binary(data, ends).to_pylist()
             ids = ids if len(new) == len(spelled) else [last_ids, *ids]
             if spelled:
                 last, last_ids = spelled[-1], ids[-1]
-            yield pa.RecordBatch.from_arrays([batch.column("block"), batch.column("number"), pa.array(ids, pa.binary()).take(coded.indices)],
+            place = batch.column("place").to_numpy()
+            yield pa.RecordBatch.from_arrays([pa.array(place >> 32), pa.array(place & 0xFFFFFFFF), pa.array(ids, pa.binary()).take(coded.indices)],
                                              ["block", "number", "ids"])
 
     def put_back(texts: pa.Table, words: pa.Table) -> pa.Table:
         words = words.sort_by("number").combine_chunks()
         if words.num_rows and words["number"][-1].as_py() != words.num_rows - 1:
             raise ValueError("the documents changed between two reads; store them first")
-        flat, starts = _flat(words["ids"])
-        flat, starts = flat.view("<u4"), starts // 4
+        packed, ends = _flat(words["ids"])
+        flat, starts = unpack(packed).astype("<u4"), np.r_[0, np.cumsum(packed < 128)][ends]
         done = []
         for batch in texts.to_batches(max_chunksize=500):
             data, ends = _flat(batch.column("numbers"))
@@ -146,7 +152,7 @@ def encode(documents: DataFrame, tokenizer: str, id_col: str = "doc_id", text_co
             done.append(pa.RecordBatch.from_arrays([batch.column("id"), _binary(ids.view(np.uint8), after[whole] * 4)], ["id", "ids"]))
         return pa.Table.from_batches(done, pa.schema([("id", texts.schema.field("id").type), ("ids", pa.binary())]))
 
-    words = split.mapInArrow(list_words, "block long, number long, word string")
+    words = split.mapInArrow(list_words, "place long, word string")
     encoded = words.repartition("word").sortWithinPartitions("word").mapInArrow(encode_words, "block long, number long, ids binary")
     texts = split.mapInArrow(list_texts, f"block long, id {kind}, numbers binary")
     return texts.groupBy("block").cogroup(encoded.groupBy("block")).applyInArrow(put_back, f"id {kind}, ids binary")
