@@ -82,7 +82,10 @@ def _blocks(batches: Iterator[pa.RecordBatch], block_words: int):
         words = batch.column("words")
         coded = pc.dictionary_encode(words.flatten())
         known = len(seen)
-        numbers = np.fromiter((seen.setdefault(w, len(seen)) for w in coded.dictionary.to_pylist()), np.int64, len(coded.dictionary))
+        # frequent words first: small numbers take fewer bytes
+        order = np.argsort(-np.bincount(coded.indices.to_numpy(), minlength=len(coded.dictionary)), kind="stable")
+        numbers = np.empty(len(order), np.int64)
+        numbers[order] = [seen.setdefault(w, len(seen)) for w in coded.dictionary.take(pa.array(order)).to_pylist()]
         yield batch, part + block, list(seen)[known:] if known < len(seen) else [], known, numbers[coded.indices.to_numpy()]
         if len(seen) >= block_words:
             block, seen = block + 1, {}
