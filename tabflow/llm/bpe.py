@@ -16,6 +16,7 @@ from __future__ import annotations
 import json
 import os
 from collections.abc import Iterator
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -32,7 +33,7 @@ _WHITE = r"\t\n\x0B\f\r \x85\xA0\u1680\u2000-\u200A\u2028\u2029\u202F\u205F\u300
 SPLIT = (rf"'s|'t|'re|'ve|'m|'ll|'d| ?\p{{L}}+| ?\p{{N}}+| ?[^{_WHITE}\p{{L}}\p{{N}}]+"
          rf"|[{_WHITE}]+(?![^{_WHITE}])|[{_WHITE}]+")
 #: Distinct words after which a block is closed.
-BLOCK_WORDS = 500_000
+BLOCK_WORDS = 150_000
 #: Texts whose words are numbered at a time.
 TEXTS = 1500
 
@@ -75,6 +76,19 @@ def unpack(data: np.ndarray) -> np.ndarray:
     return out
 
 
+def _packed(numbers: np.ndarray, ends: np.ndarray) -> pa.Array:
+    """A binary column of packed numbers; ``ends`` says where each value starts and the last ends."""
+    data, sizes = pack(numbers)
+    return _binary(data, np.r_[0, np.cumsum(sizes, dtype=np.int64)][ends])
+
+
+def _ranges(flat: np.ndarray, starts: np.ndarray, counts: np.ndarray, which: np.ndarray) -> np.ndarray:
+    """Strings together the ranges of ``flat`` that ``which`` names; each has a start and a count."""
+    lengths = counts[which]
+    after = np.cumsum(lengths)
+    return flat[np.repeat(starts[which] - after + lengths, lengths) + np.arange(after[-1] if len(after) else 0)]
+
+
 def _blocks(batches: Iterator[pa.RecordBatch], block_words: int):
     """Number the words of a partition: yields some texts with their block, new words and word numbers."""
     part, block, seen = TaskContext.get().partitionId() << 10, 0, {}
@@ -86,7 +100,7 @@ def _blocks(batches: Iterator[pa.RecordBatch], block_words: int):
         order = np.argsort(-np.bincount(coded.indices.to_numpy(), minlength=len(coded.dictionary)), kind="stable")
         numbers = np.empty(len(order), np.int64)
         numbers[order] = [seen.setdefault(w, len(seen)) for w in coded.dictionary.take(pa.array(order)).to_pylist()]
-        yield batch, part + block, list(seen)[known:] if known < len(seen) else [], known, numbers[coded.indices.to_numpy()]
+        yield batch, part + block, list(islice(seen, known, None)), known, numbers[coded.indices.to_numpy()]
         if len(seen) >= block_words:
             block, seen = block + 1, {}
 
@@ -111,10 +125,8 @@ def encode(documents: DataFrame, tokenizer: str, id_col: str = "doc_id", text_co
 
     def list_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, block, _, _, numbers in _blocks(batches, block_words):
-            data, sizes = pack(numbers)
-            lengths = pc.list_value_length(batch.column("words")).to_numpy()
-            ends = np.r_[0, np.cumsum(sizes, dtype=np.int64)][np.r_[0, np.cumsum(lengths)]]
-            yield pa.RecordBatch.from_arrays([pa.array(np.full(batch.num_rows, block)), batch.column("id"), _binary(data, ends)],
+            ends = np.r_[0, np.cumsum(pc.list_value_length(batch.column("words")).to_numpy())]
+            yield pa.RecordBatch.from_arrays([pa.array(np.full(batch.num_rows, block)), batch.column("id"), _packed(numbers, ends)],
                                              ["block", "id", "numbers"])
 
     def encode_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -122,41 +134,47 @@ def encode(documents: DataFrame, tokenizer: str, id_col: str = "doc_id", text_co
         from tokenizers import Tokenizer
 
         model = Tokenizer.from_file(tokenizer)
-        last, last_ids = None, b""
+        last, found = [], []
         for batch in batches:
+            if not batch.num_rows:
+                continue
             coded = pc.dictionary_encode(batch.column("word"))
             spelled = coded.dictionary.to_pylist()
-            new = spelled[1:] if spelled and spelled[0] == last else spelled
-            found = [e.ids for e in model.encode_batch_fast(new, add_special_tokens=False)]
-            data, sizes = pack(np.fromiter((i for ids in found for i in ids), np.int64))
-            ends = np.r_[0, np.cumsum(sizes, dtype=np.int64)][np.r_[0, np.cumsum([len(ids) for ids in found], dtype=np.int64)]]
-            ids = _binary(data, ends).to_pylist()
-            ids = ids if len(new) == len(spelled) else [last_ids, *ids]
-            if spelled:
-                last, last_ids = spelled[-1], ids[-1]
-            place = batch.column("place").to_numpy()
-            yield pa.RecordBatch.from_arrays([pa.array(place >> 32), pa.array(place & 0xFFFFFFFF), pa.array(ids, pa.binary()).take(coded.indices)],
-                                             ["block", "number", "ids"])
+            known = int(spelled[:1] == last)  # the last word may go on in this batch
+            found = found[-1:] * known + [e.ids for e in model.encode_batch_fast(spelled[known:], add_special_tokens=False)]
+            last = spelled[-1:]
+            order = np.argsort(batch.column("place").to_numpy(), kind="stable")
+            place, which = batch.column("place").to_numpy()[order], coded.indices.to_numpy()[order]
+            counts = np.fromiter(map(len, found), np.int64)
+            ids = _ranges(np.fromiter((i for ids in found for i in ids), np.int64), np.cumsum(counts) - counts, counts, which)
+            cuts = np.flatnonzero(np.r_[True, np.diff(place >> 32) != 0, True])  # one row for each block
+            steps = np.diff(place, prepend=0)
+            steps[cuts[:-1]] = place[cuts[:-1]] & 0xFFFFFFFF
+            ends = np.r_[0, np.cumsum(counts[which])][cuts]
+            yield pa.RecordBatch.from_arrays([pa.array(place[cuts[:-1]] >> 32), _packed(steps, cuts), _packed(counts[which], cuts), _packed(ids, ends)],
+                                             ["block", "steps", "counts", "ids"])
 
     def put_back(texts: pa.Table, words: pa.Table) -> pa.Table:
-        words = words.sort_by("number").combine_chunks()
-        if words.num_rows and words["number"][-1].as_py() != words.num_rows - 1:
-            raise ValueError("the documents changed between two reads; store them first")
-        packed, ends = _flat(words["ids"])
-        flat, starts = unpack(packed).astype("<u4"), np.r_[0, np.cumsum(packed < 128)][ends]
+        data, ends = _flat(words["steps"])
+        rows = np.r_[0, np.cumsum(data < 128)][ends]
+        place = np.r_[0, np.cumsum(unpack(data))]
+        order = np.argsort(place[1:] - np.repeat(place[rows[:-1]], np.diff(rows)))
+        counts, flat = (unpack(_flat(words[c])[0]) for c in ("counts", "ids"))
+        starts, counts, flat = (np.cumsum(counts) - counts)[order], counts[order], flat.astype("<u4")
         done = []
         for batch in texts.to_batches(max_chunksize=500):
             data, ends = _flat(batch.column("numbers"))
             numbers = unpack(data)
-            lengths = starts[numbers + 1] - starts[numbers]
-            after = np.r_[0, np.cumsum(lengths)]
-            ids = flat[np.repeat(starts[numbers] - after[:-1], lengths) + np.arange(after[-1])]
+            if numbers.max(initial=-1) >= len(counts):
+                raise ValueError("the documents changed between two reads; store them first")
+            ids, after = _ranges(flat, starts, counts, numbers), np.r_[0, np.cumsum(counts[numbers])]
             whole = np.r_[0, np.cumsum(data < 128)][ends]  # words before the end of each text
             done.append(pa.RecordBatch.from_arrays([batch.column("id"), _binary(ids.view(np.uint8), after[whole] * 4)], ["id", "ids"]))
         return pa.Table.from_batches(done, pa.schema([("id", texts.schema.field("id").type), ("ids", pa.binary())]))
 
     words = split.mapInArrow(list_words, "place long, word string")
-    encoded = words.repartition("word").sortWithinPartitions("word").mapInArrow(encode_words, "block long, number long, ids binary")
+    encoded = words.repartition("word").sortWithinPartitions("word").mapInArrow(
+        encode_words, "block long, steps binary, counts binary, ids binary")
     texts = split.mapInArrow(list_texts, f"block long, id {kind}, numbers binary")
     return texts.groupBy("block").cogroup(encoded.groupBy("block")).applyInArrow(put_back, f"id {kind}, ids binary")
 
@@ -181,17 +199,16 @@ def decode(encoded: DataFrame, tokenizer: str) -> DataFrame:
     vocabulary.  Bytes that are not UTF-8 become U+FFFD.
     """
 
+    flat, starts = _flat(pa.array(pieces(tokenizer), pa.binary()))
+    sizes = np.diff(starts)
+
     def join_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        flat, starts = _flat(pa.array(pieces(tokenizer), pa.binary()))
         for whole in batches:
             for at in range(0, whole.num_rows, 500):
                 batch = whole.slice(at, 500)
                 data, ends = _flat(batch.column("ids"))
                 ids = data.view("<u4").astype(np.int64)
-                lengths = starts[ids + 1] - starts[ids]
-                after = np.r_[0, np.cumsum(lengths)]
-                text = flat[np.repeat(starts[ids] - after[:-1], lengths) + np.arange(after[-1])]
-                out = _binary(text, after[ends // 4])
+                out = _binary(_ranges(flat, starts[:-1], sizes, ids), np.r_[0, np.cumsum(sizes[ids])][ends // 4])
                 try:
                     out = out.cast(pa.string())
                 except pa.ArrowInvalid:
