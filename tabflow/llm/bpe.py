@@ -33,7 +33,7 @@ _WHITE = r"\t\n\x0B\f\r \x85\xA0\u1680\u2000-\u200A\u2028\u2029\u202F\u205F\u300
 SPLIT = (rf"'s|'t|'re|'ve|'m|'ll|'d| ?\p{{L}}+| ?\p{{N}}+| ?[^{_WHITE}\p{{L}}\p{{N}}]+"
          rf"|[{_WHITE}]+(?![^{_WHITE}])|[{_WHITE}]+")
 #: Distinct words after which a block is closed.
-BLOCK_WORDS = 150_000
+BLOCK_WORDS = 500_000
 #: Texts whose words are numbered at a time.
 TEXTS = 1500
 
@@ -106,11 +106,12 @@ def _blocks(batches: Iterator[pa.RecordBatch], block_words: int):
 
 
 def encode(documents: DataFrame, tokenizer: str, id_col: str = "doc_id", text_col: str = "text",
-           block_words: int = BLOCK_WORDS) -> DataFrame:
+           block_words: int = BLOCK_WORDS, decoded: bool = False) -> DataFrame:
     """Token ids of every whole text, as the tokenizer file defines them.
 
     Returns one row per input row: ``id`` and ``ids``, the token ids as little-endian 32-bit
-    integers.  A null text has none; ids of documents need not be unique or filled.  The input must
+    integers; with ``decoded`` also ``text``, as ``decode`` gives it, while the ids are at hand.  A
+    null text has none; ids of documents need not be unique or filled.  The input must
     give the same rows in the same order when read again, as a stored table does.
     """
     split = pick(documents, id=id_col, text=text_col).select("id", split_words(F.col("text"), special_tokens(tokenizer)).alias("words"))
@@ -169,14 +170,19 @@ def encode(documents: DataFrame, tokenizer: str, id_col: str = "doc_id", text_co
                 raise ValueError("the documents changed between two reads; store them first")
             ids, after = _ranges(flat, starts, counts, numbers), np.r_[0, np.cumsum(counts[numbers])]
             whole = np.r_[0, np.cumsum(data < 128)][ends]  # words before the end of each text
-            done.append(pa.RecordBatch.from_arrays([batch.column("id"), _binary(ids.view(np.uint8), after[whole] * 4)], ["id", "ids"]))
-        return pa.Table.from_batches(done, pa.schema([("id", texts.schema.field("id").type), ("ids", pa.binary())]))
+            columns = [batch.column("id"), _binary(ids.view(np.uint8), after[whole] * 4)]
+            done.append(pa.RecordBatch.from_arrays(columns + [_spelled(columns[1], table)] * decoded, names))
+        kinds = [texts.schema.field("id").type, pa.binary(), pa.string()]
+        return pa.Table.from_batches(done, pa.schema(list(zip(names, kinds))))
 
+    names = ["id", "ids", "text"][:2 + decoded]
+    table = pa.array(pieces(tokenizer), pa.binary()) if decoded else None
     words = split.mapInArrow(list_words, "place long, word string")
     encoded = words.repartition("word").sortWithinPartitions("word").mapInArrow(
         encode_words, "block long, steps binary, counts binary, ids binary")
     texts = split.mapInArrow(list_texts, f"block long, id {kind}, numbers binary")
-    return texts.groupBy("block").cogroup(encoded.groupBy("block")).applyInArrow(put_back, f"id {kind}, ids binary")
+    return texts.groupBy("block").cogroup(encoded.groupBy("block")).applyInArrow(
+        put_back, f"id {kind}, ids binary" + ", text string" * decoded)
 
 
 def pieces(tokenizer: str) -> list[bytes]:
@@ -192,6 +198,17 @@ def pieces(tokenizer: str) -> list[bytes]:
     return [bytes(letters[c] for c in s) if all(c in letters for c in s) else s.encode() for s in spelled]
 
 
+def _spelled(ids: pa.Array, table: pa.Array) -> pa.Array:
+    """The texts of some lists of ids, by the table of each id's piece."""
+    (data, ends), (flat, starts) = _flat(ids), _flat(table)
+    ids, sizes = data.view("<u4").astype(np.int64), np.diff(starts)
+    out = _binary(_ranges(flat, starts[:-1], sizes, ids), np.r_[0, np.cumsum(sizes[ids])][ends // 4])
+    try:
+        return out.cast(pa.string())
+    except pa.ArrowInvalid:
+        return pa.array([b.decode("utf-8", "replace") for b in out.to_pylist()], pa.string())
+
+
 def decode(encoded: DataFrame, tokenizer: str) -> DataFrame:
     """Add ``text``, the decoded ``ids``, to a table from ``encode``.
 
@@ -199,21 +216,13 @@ def decode(encoded: DataFrame, tokenizer: str) -> DataFrame:
     vocabulary.  Bytes that are not UTF-8 become U+FFFD.
     """
 
-    flat, starts = _flat(pa.array(pieces(tokenizer), pa.binary()))
-    sizes = np.diff(starts)
+    table = pa.array(pieces(tokenizer), pa.binary())
 
     def join_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
             for at in range(0, whole.num_rows, 500):
                 batch = whole.slice(at, 500)
-                data, ends = _flat(batch.column("ids"))
-                ids = data.view("<u4").astype(np.int64)
-                out = _binary(_ranges(flat, starts[:-1], sizes, ids), np.r_[0, np.cumsum(sizes[ids])][ends // 4])
-                try:
-                    out = out.cast(pa.string())
-                except pa.ArrowInvalid:
-                    out = pa.array([b.decode("utf-8", "replace") for b in out.to_pylist()], pa.string())
-                yield pa.RecordBatch.from_arrays([*batch.columns, out], [*batch.schema.names, "text"])
+                yield pa.RecordBatch.from_arrays([*batch.columns, _spelled(batch.column("ids"), table)], [*batch.schema.names, "text"])
 
     return encoded.mapInArrow(join_pieces, encoded.select("id", "ids").schema.add("text", "string"))
 

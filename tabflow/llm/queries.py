@@ -79,8 +79,7 @@ def document_languages(spark: SparkSession, root: str) -> DataFrame:
 
 def token_digests(spark: SparkSession, root: str, tokenizers: str | None = None) -> DataFrame:
     """Digests of every document's token ids and of the text they decode to."""
-    file = tokenizer_file(tokenizers)
-    coded = bpe.decode(bpe.encode(read(spark, root, "documents"), file), file)
+    coded = bpe.encode(read(spark, root, "documents"), tokenizer_file(tokenizers), decoded=True)
     return coded.select(F.col("id").alias("doc_id"), (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
                         F.sha2("ids", 256).alias("ids_sha256"), F.sha2("text", 256).alias("decoded_sha256"))
 

@@ -18,6 +18,8 @@ def file():
 def check(documents, file, **settings):
     model = Tokenizer.from_file(file)
     rows = bpe.decode(bpe.encode(documents, file, **settings), file).collect()
+    at_once = bpe.encode(documents, file, decoded=True, **settings).collect()
+    assert sorted(map(repr, at_once)) == sorted(map(repr, rows))
     want = sorted((r["doc_id"] is None, r["doc_id"], model.encode(r["text"] or "", add_special_tokens=False).ids, r["text"] or "")
                   for r in documents.collect())
     got = sorted((r["id"] is None, r["id"], np.frombuffer(r["ids"], "<u4").tolist(), r["text"]) for r in rows)
