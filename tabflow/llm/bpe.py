@@ -171,7 +171,9 @@ def encode(documents: DataFrame, tokenizer: str, id_col: str = "doc_id", text_co
             ids, after = _ranges(flat, starts, counts, numbers), np.r_[0, np.cumsum(counts[numbers])]
             whole = np.r_[0, np.cumsum(data < 128)][ends]  # words before the end of each text
             columns = [batch.column("id"), _binary(ids.view(np.uint8), after[whole] * 4)]
-            done.append(pa.RecordBatch.from_arrays(columns + [_spelled(columns[1], table)] * decoded, names))
+            if decoded:
+                columns.append(_spelled(columns[1], table))
+            done.append(pa.RecordBatch.from_arrays(columns, names))
         kinds = [texts.schema.field("id").type, pa.binary(), pa.string()]
         return pa.Table.from_batches(done, pa.schema(list(zip(names, kinds))))
 
