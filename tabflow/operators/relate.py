@@ -20,11 +20,11 @@ from pyspark.sql import functions as F
 SALTS = 16
 
 
-def salted_join(big: DataFrame, small: DataFrame, key: str, spread_by: str, salts: int = SALTS) -> DataFrame:
-    """Inner join on ``key`` in which each key's rows of ``big`` are dealt to ``salts`` tasks by ``spread_by``."""
+def salted_join(big: DataFrame, small: DataFrame, key: str, spread_by: str, salts: int = SALTS, how: str = "inner") -> DataFrame:
+    """Inner or left join on ``key`` in which each key's rows of ``big`` are dealt to ``salts`` tasks by ``spread_by``."""
     dealt = big.withColumn("_salt", F.pmod(F.xxhash64(spread_by), F.lit(salts)).cast("int"))
     repeated = small.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
-    return dealt.join(repeated, [key, "_salt"]).drop("_salt")
+    return dealt.join(repeated, [key, "_salt"], how).drop("_salt")
 
 
 def salted_left_join(left: DataFrame, right: DataFrame, key: str, spread_by: str, right_keys: DataFrame,

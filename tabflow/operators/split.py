@@ -88,6 +88,23 @@ def exact_split(df: DataFrame, label: str | None, fraction: float, seed=42, hash
     return decided.select(*cols, out_col).unionByName(ranked.select(*cols, out_col))
 
 
+def hash_positions(df: DataFrame, seed=42, salt: str = "", out_col: str = "position", bits: int = BUCKET_BITS) -> DataFrame:
+    """Number all rows 0, 1, 2, ... in the order of their hashes, a random order that the seed fixes.
+
+    Rows are ranked within hash buckets, and each bucket starts where those before it end.  Equal
+    rows are interchangeable.
+    """
+    cols = df.columns
+    hashed = df.withColumn("_h", row_hash(cols, seed, salt))
+    hashed = stored(hashed.withColumn("_b", F.conv(F.substring("_h", 1, bits // 4), 16, 10).cast("int")), "hashed")
+    before = Window.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)  # over 2^bits counts at most
+    starts = stored(hashed.groupBy("_b").agg(F.count(F.lit(1)).alias("_cnt"))
+                    .select("_b", F.coalesce(F.sum("_cnt").over(before), F.lit(0)).alias("_start")), "bucket-starts")
+    within = Window.partitionBy("_b").orderBy("_h", *[F.col(c).asc_nulls_first() for c in cols])
+    return hashed.withColumn("_r", F.row_number().over(within) - 1).join(starts, "_b") \
+        .select(*cols, (F.col("_start") + F.col("_r")).alias(out_col))
+
+
 def class_sizes(df: DataFrame, label: str) -> DataFrame:
     """Rows per class."""
     return df.groupBy(label).agg(F.count(F.lit(1)).alias("n"))

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabflow.functions.recode import recode, standardize_category
-from tabflow.operators import audit, relate, wide
-from tabflow.plans.common import sources
+from tabflow.operators import audit, keys, relate, wide
+from tabflow.plans.common import sources, write_table
+from tabflow.session import materialize
 from tabflow.sources.tables import FOREIGN_KEYS, LAB_CODE_MAX, PRIMARY_KEYS, SCHEMAS, SOURCE_TABLES, read_tables, stored_table
 
 #: Columns checked by the NULL audit, as (table, column).
@@ -39,6 +42,30 @@ def key_violations(spark: SparkSession, root: str) -> DataFrame:
     return audit.key_violations(read_tables(spark, root, SOURCE_TABLES), PRIMARY_KEYS, FOREIGN_KEYS)
 
 
+def enforce_table_keys(spark: SparkSession, root: str) -> DataFrame:
+    """Write copies of the source tables that satisfy every declared key, and the removed rows with the reason.
+
+    Lab panels keep one row of their latest version; link rows must refer to rows that exist, and
+    each distinct one stays once.
+    """
+    tables = read_tables(spark, root, SOURCE_TABLES)
+    parts = []
+    for name, table in tables.items():
+        parents = {column: tables[target] for source, column, target, _ in FOREIGN_KEYS if source == name}
+        if parents:
+            judged = keys.judge_links(table, parents)
+        elif name == "indis":
+            judged = keys.judge_versions(table, "in_id", "received_at")
+        else:
+            judged = table.select("*", F.lit(1).cast("long").alias("n"), F.lit(False).alias("dangling"), F.lit(True).alias("kept"))
+        judged = materialize(judged, "judged")
+        write_table(judged.where("kept").select(*table.columns), spark, f"{name}_enforced", view=False)
+        parts.append((keys.removed_rows(judged, name), keys.key_counts(judged, name)))
+    removed, counts = (reduce(DataFrame.unionByName, part) for part in zip(*parts))
+    write_table(removed, spark, "key_violating_rows")
+    return counts
+
+
 def orphan_biopsies(spark: SparkSession, root: str) -> DataFrame:
     """Biopsy grade rows that no patient link refers to."""
     bio, rel11 = sources(spark, root, "bio", "rel11")
@@ -149,6 +176,17 @@ KEY_VIOLATIONS_SQL = " UNION ALL ".join(
        f"(SELECT 1 FROM {tt} y WHERE y.{tk} = x.{c})) AS violations"
        for t, c, tt, tk in FOREIGN_KEYS])
 
+def _enforced(table: str) -> str:
+    """SQL for one table's counts: rows read, and of the links those with two existing ids, all and distinct."""
+    key = PRIMARY_KEYS[table]
+    known = " AND ".join([f"{c} IN (SELECT {tk} FROM {tt})" for t, c, tt, tk in FOREIGN_KEYS if t == table] or ["true"])
+    return f"""SELECT '{table}' AS table_name, count(*) AS rows_read, count(*) FILTER (WHERE NOT ({known})) AS dangling_rows,
+      count(*) FILTER (WHERE {known}) - count(DISTINCT ({', '.join(key)}, 0)) FILTER (WHERE {known}) AS repeated_rows,
+      count(DISTINCT ({', '.join(key)}, 0)) FILTER (WHERE {known}) AS rows_kept FROM {table}"""
+
+
+ENFORCE_TABLE_KEYS_SQL = " UNION ALL ".join(_enforced(t) for t in SOURCE_TABLES)
+
 ORPHAN_BIOPSIES_SQL = """
 SELECT count(*) AS orphaned_bio_records FROM bio b
 WHERE NOT EXISTS (SELECT 1 FROM rel11 r WHERE r.b_id = b.b_id)

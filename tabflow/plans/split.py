@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tabflow.functions.arrays import one_hot_col
 from tabflow.functions.parsing import parse_number
+from tabflow.operators.relate import salted_join
 from tabflow.operators.split import exact_split
 from tabflow.plans.common import output_path, source_state, write_table
 from tabflow.plans.prepare import FEATURE_SOURCES, FEATURE_TABLE_SQL, clean_patient_rows, feature_rows_of
@@ -58,6 +59,20 @@ def patient_level_split(spark: SparkSession, root: str, seed: int = SPLIT_SEED)
     return exact_split(patients, LABEL, TRAIN_FRACTION, seed, hash_cols=["m_id"])
 
 
+def patient_split_rows(spark: SparkSession, root: str, seed: int = SPLIT_SEED) -> DataFrame:
+    """Feature rows with the side of their patient in :func:`patient_level_split`, not yet stored."""
+    sides = materialize(patient_level_split(spark, root, seed).select("m_id", "split"), "patient-sides")
+    return salted_join(feature_rows_of(spark, root), sides, "m_id", "in_id").select(*KEYS, *FEATURES, LABEL, "split")
+
+
+def patient_level_feature_split(spark: SparkSession, root: str, seed: int = SPLIT_SEED) -> DataFrame:
+    """Split feature rows by patient, so that none is on both sides; write train and test tables."""
+    stored = materialize(patient_split_rows(spark, root, seed), "patient-feature-split")
+    for side in ("train", "test"):
+        write_table(stored.where(F.col("split") == side).drop("split"), spark, f"patient_{side}_data")
+    return stored
+
+
 def without_nulls(df: DataFrame) -> DataFrame:
     """Rows whose features and label are all present (raw text, not parsed)."""
     return df.na.drop("any", subset=FEATURES + [LABEL])
@@ -95,8 +110,8 @@ def check_training_data(train: DataFrame, test: DataFrame) -> DataFrame:
 
 
 def validate_training_data(spark: SparkSession, root: str) -> DataFrame:
-    """Non-empty train and test sets, and no test label missing from train."""
-    rows = without_nulls(split_rows(spark, root))
+    """Non-empty train and test sets of complete rows, and no test label missing from train."""
+    rows = numeric_complete(split_rows(spark, root))
     return check_training_data(rows.where(F.col("split") == "train"), rows.where(F.col("split") == "test"))
 
 
@@ -161,6 +176,14 @@ FROM ({source})
 
 STRATIFIED_SPLIT_SQL = _split_sql(FEATURE_TABLE_SQL, "target", _ALL, _ALL, "42", 4, 5, "split", "train", "test")
 
+_PATIENTS = f"""SELECT DISTINCT m_id, CASE target WHEN 'AH' THEN 'Acute_Hepatitis' WHEN 'CH' THEN 'Chronic_Hepatitis'
+  WHEN 'LC' THEN 'Liver_Cirrhosis' ELSE target END AS target FROM ({FEATURE_TABLE_SQL})"""
+
+PATIENT_LEVEL_FEATURE_SPLIT_SQL = f"""
+WITH s AS ({_split_sql(_PATIENTS, "target", ["m_id", "target"], ["m_id"], "42", 4, 5, "split", "train", "test")})
+SELECT f.*, s.split FROM ({FEATURE_TABLE_SQL}) f JOIN s ON s.m_id = f.m_id
+"""
+
 _NUM_OK = " AND ".join(
     f"regexp_full_match(trim({c}), '[+-]?[0-9]+(\\.[0-9]+)?')" for c in FEATURES) + " AND target IS NOT NULL"
 _NOT_NULL = " AND ".join(f"{c} IS NOT NULL" for c in FEATURES + ["target"])
@@ -170,7 +193,7 @@ VALIDATION_HOLDOUT_SQL = _split_sql(
     None, _ALL, _ALL, "holdout|42", 17, 20, "role", "fit", "validation")
 
 VALIDATE_TRAINING_DATA_SQL = f"""
-WITH s AS (SELECT * FROM ({STRATIFIED_SPLIT_SQL}) WHERE {_NOT_NULL}),
+WITH s AS (SELECT * FROM ({STRATIFIED_SPLIT_SQL}) WHERE {_NUM_OK}),
 tr AS (SELECT DISTINCT target FROM s WHERE split = 'train'),
 te AS (SELECT DISTINCT target FROM s WHERE split = 'test')
 SELECT count(*) FILTER (WHERE split = 'train') AS train_rows,

@@ -10,11 +10,14 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tabflow.plans.common import output_path, sources
 from tabflow.sources.tables import SCHEMAS, table_path
+from tabflow.streaming import compaction
 from tabflow.streaming import incremental as inc
 from tabflow.streaming.runner import read_stream, run_partials, run_to_files
 
@@ -25,9 +28,9 @@ def _paths(spark: SparkSession, name: str) -> tuple[str, str]:
 
 
 def run_counting(spark: SparkSession, source: str, table: str, partials: dict[str, Callable], sink: str,
-                 checkpoint: str, files_per_batch: int | None = None) -> None:
+                 checkpoint: str, files_per_batch: int | None = None, after_batch: Callable[[int], None] | None = None) -> None:
     """Stream ``source`` (a ``table`` with its schema) and write batch-keyed partials to ``sink``."""
-    run_partials(read_stream(spark, source, SCHEMAS[table], files_per_batch), partials, sink, checkpoint)
+    run_partials(read_stream(spark, source, SCHEMAS[table], files_per_batch), partials, sink, checkpoint, after_batch)
 
 
 #: Per-job stream definition: source table, named partials and the rollup of the main partial.
@@ -41,11 +44,29 @@ COUNTING_JOBS: dict[str, tuple[str, dict[str, Callable], Callable[[DataFrame], D
 }
 
 
+#: Streams whose partials are counts that can be compacted, and the columns that hold them.
+COMPACTED_JOBS: dict[str, Callable[[DataFrame], DataFrame]] = {
+    "daily_panel_counts": inc.item_counts("day", "in_id", "n"),
+    "lab_null_rates": inc.item_counts("day", "column_name", "rows", "null_rows"),
+    "patient_link_counts": inc.item_counts("m_id", "in_id", "n"),
+}
+#: Batches between two compactions.
+COMPACT_EVERY = 50
+
+
 def run_job(spark: SparkSession, name: str, source: str, sink: str, checkpoint: str,
-            files_per_batch: int | None = None) -> None:
-    """Run one counting job's stream over ``source`` until the available input is consumed."""
+            files_per_batch: int | None = None, compact_every: int = COMPACT_EVERY) -> None:
+    """Run one counting job's stream over ``source`` until the available input is consumed.
+
+    Its partials are compacted after every ``compact_every`` batches, if they can be.
+    """
     table, partials, _ = COUNTING_JOBS[name]
-    run_counting(spark, source, table, partials, sink, checkpoint, files_per_batch)
+
+    def tidy(batch_id: int) -> None:
+        if name in COMPACTED_JOBS and (batch_id + 1) % compact_every == 0:
+            compaction.compact(spark, sink, COMPACTED_JOBS[name])
+
+    run_counting(spark, source, table, partials, sink, checkpoint, files_per_batch, tidy)
 
 
 def job_result(spark: SparkSession, name: str, sink: str) -> DataFrame:
@@ -60,6 +81,17 @@ def _counting_job(spark: SparkSession, root: str, name: str) -> DataFrame:
     return job_result(spark, name, sink)
 
 
+def compact_stream_partials(spark: SparkSession, root: str) -> DataFrame:
+    """One table with the counts of the three counting streams, their per-batch partials merged."""
+    parts = []
+    for name, counts in COMPACTED_JOBS.items():
+        sink, checkpoint = _paths(spark, name)
+        run_job(spark, name, table_path(root, COUNTING_JOBS[name][0]), sink, checkpoint)
+        compaction.compact(spark, sink, counts)
+        parts.append(compaction.compacted(spark, sink).select(F.lit(f"stream_{name}").alias("stream"), "*"))
+    return reduce(DataFrame.unionByName, parts)
+
+
 def stream_daily_panel_counts(spark: SparkSession, root: str) -> DataFrame:
     """Running count of panel rows and distinct panels per UTC day drawn, from the panel stream."""
     return _counting_job(spark, root, "daily_panel_counts")
@@ -139,6 +171,13 @@ STREAM_PATIENT_LINK_COUNTS_SQL = """
 SELECT m_id, count(*) AS link_rows, count(DISTINCT in_id) AS panels FROM rel12 GROUP BY m_id
 """
 
+COMPACT_STREAM_PARTIALS_SQL = " UNION ALL ".join([
+    """SELECT 'stream_daily_panel_counts' AS stream, CAST(CAST(timezone('UTC', drawn_at) AS DATE) AS VARCHAR) AS group_key,
+      CAST(in_id AS VARCHAR) AS item, count(*) AS rows, CAST(NULL AS BIGINT) AS null_rows FROM indis GROUP BY ALL""",
+    f"SELECT 'stream_lab_null_rates', CAST(day AS VARCHAR), column_name, rows, null_rows FROM ({STREAM_LAB_NULL_RATES_SQL})",
+    """SELECT 'stream_patient_link_counts', CAST(m_id AS VARCHAR), CAST(in_id AS VARCHAR), count(*), NULL
+      FROM rel12 GROUP BY ALL"""])
+
 STREAM_LATE_PANELS_SQL = """
 SELECT DISTINCT in_id, drawn_at, received_at,
        (epoch_us(received_at) - epoch_us(drawn_at)) / 3600000000.0 AS delay_hours

@@ -54,6 +54,15 @@ def link_count_rollup(partials: DataFrame) -> DataFrame:
                                         F.count(F.lit(1)).cast("long").alias("panels"))
 
 
+def item_counts(group: str, item: str, rows: str, null_rows: str | None = None):
+    """Partials of a counting stream as ``group_key, item`` (both text), ``rows`` and ``null_rows``."""
+    def counts(partials: DataFrame) -> DataFrame:
+        nulls = F.col(null_rows) if null_rows else F.lit(None)
+        return partials.select(F.col(group).cast("string").alias("group_key"), F.col(item).cast("string").alias("item"),
+                               F.col(rows).alias("rows"), nulls.cast("long").alias("null_rows"))
+    return counts
+
+
 def late_partial(late_after_hours: float):
     def partial(batch: DataFrame) -> DataFrame:
         """Panel versions of this batch that arrived more than the threshold after drawing."""

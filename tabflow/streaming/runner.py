@@ -25,11 +25,13 @@ from pyspark.sql import types as T
 from tabflow.session import is_local_path, local_path
 
 
+#: Files that a stream takes at a time, so that a first run does not read the whole backlog at once.
+FILES_PER_BATCH = 100
+
+
 def read_stream(spark: SparkSession, path: str, schema: T.StructType, files_per_batch: int | None = None) -> DataFrame:
     """A file stream of Parquet data at ``path`` (a folder of parts, or one file inside a folder)."""
-    reader = spark.readStream.schema(schema)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch or FILES_PER_BATCH)
     if is_local_path(path) and os.path.isfile(local_path(path)):
         folder, name = os.path.split(local_path(path))
         return reader.option("pathGlobFilter", name).parquet(folder)
@@ -44,18 +46,22 @@ def run_to_files(stream: DataFrame, sink: str, checkpoint: str, fmt: str = "parq
 
 
 def run_partials(stream: DataFrame, partials: dict[str, Callable[[DataFrame], DataFrame]], sink: str,
-                 checkpoint: str) -> None:
+                 checkpoint: str, after_batch: Callable[[int], None] | None = None) -> None:
     """Write each ``partials[name](batch)`` to ``<sink>/<name>/batch_id=<n>`` (overwrite).
 
-    The batch is cached while its partials are written so the source is read once per batch.
+    A batch with several partials is cached while they are written, so that its source is read once.
+    ``after_batch`` is called with the number of each batch once it is written.
     """
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
+        if len(partials) > 1:
+            batch.persist()
         try:
             for name, partial in partials.items():
                 partial(batch).write.mode("overwrite").parquet(f"{sink}/{name}/batch_id={batch_id}")
         finally:
             batch.unpersist()
+        if after_batch:
+            after_batch(batch_id)
 
     query = stream.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint) \
         .trigger(availableNow=True).start()
