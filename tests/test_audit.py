@@ -10,6 +10,7 @@ CASES = [
     (audit.table_row_counts, audit.TABLE_ROW_COUNTS_SQL),
     (audit.null_audit, audit.NULL_AUDIT_SQL),
     (audit.key_violations, audit.KEY_VIOLATIONS_SQL),
+    (audit.enforce_table_keys, audit.ENFORCE_TABLE_KEYS_SQL),
     (audit.orphan_biopsies, audit.ORPHAN_BIOPSIES_SQL),
     (audit.orphan_patients, audit.ORPHAN_PATIENTS_SQL),
     (audit.patient_category_counts, audit.PATIENT_CATEGORY_COUNTS_SQL),

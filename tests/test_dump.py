@@ -119,3 +119,33 @@ def test_line_breaks_do_not_pass_as_numbers(spark):
     texts = spark.createDataFrame([("1\n",), ("3.5\n",), (" 2 ",), ("4.5",)], "t string")
     got = texts.select(parsing.parse_number("t").alias("n"), parsing.code_value("t", 9).alias("c")).collect()
     assert [tuple(r) for r in got] == [(None, None), (None, None), (2.0, 2), (4.5, None)]
+
+
+def _copy_tables(spark, root, folder, **changed):
+    for name in ("dispat", "rel12", "indis", "rel11", "bio", "sqldump"):
+        changed.get(name, read_table(spark, root, name)).write.parquet(f"{folder}/{name}.parquet")
+
+
+def test_refresh_equals_cleaning_the_merged_tables(spark, sf0001, tmp_path):
+    from tabflow.plans import dump, prepare
+    got = sorted(map(tuple, dump.refresh_from_dump(spark, sf0001).collect()), key=repr)
+    merged = {"dispat": spark.table("patients_merged").drop("source"), "indis": spark.table("lab_panels_merged"), "rel12": spark.table("lab_links")}
+    _copy_tables(spark, sf0001, tmp_path, **merged)
+    assert got == sorted(map(tuple, prepare.clean_patients(spark, str(tmp_path)).collect()), key=repr)
+    # the same dump again changes nothing
+    assert got == sorted(map(tuple, dump.refresh_from_dump(spark, str(tmp_path)).collect()), key=repr)
+
+
+def test_refresh_with_an_empty_dump_and_with_new_rows(spark, sf0001, tmp_path):
+    from tabflow.plans import dump, prepare
+    empty = spark.createDataFrame([(1, "-- nothing")], "line_no long, text string")
+    _copy_tables(spark, sf0001, tmp_path / "a", sqldump=empty)
+    before = {r.m_id: tuple(r) for r in prepare.clean_patients(spark, sf0001).collect()}
+    assert before == {r.m_id: tuple(r) for r in dump.refresh_from_dump(spark, str(tmp_path / "a")).collect()}
+    # made-up dump: one patient loses the label, another becomes male with chronic hepatitis
+    gone, changed = sorted(before)[:2]
+    line = f"INSERT INTO `dispat` VALUES ({gone},'1','2',NULL),({changed},'male','6','CH');"
+    _copy_tables(spark, sf0001, tmp_path / "b", sqldump=spark.createDataFrame([(1, line)], "line_no long, text string"))
+    after = {r.m_id: r for r in dump.refresh_from_dump(spark, str(tmp_path / "b")).collect()}
+    assert set(before) - set(after) == {gone}
+    assert after[changed][1:4] == ("male", "M", 6.0) and after[changed].target == "Chronic_Hepatitis"

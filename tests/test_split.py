@@ -14,6 +14,7 @@ from tabflow.plans import split
 
 CASES = [
     (split.stratified_split, split.STRATIFIED_SPLIT_SQL),
+    (split.patient_level_feature_split, split.PATIENT_LEVEL_FEATURE_SPLIT_SQL),
     (split.validation_holdout, split.VALIDATION_HOLDOUT_SQL),
     (split.validate_training_data, split.VALIDATE_TRAINING_DATA_SQL),
     (split.label_encoding, split.LABEL_ENCODING_SQL),

@@ -13,6 +13,7 @@ CASES = [
     (streams.stream_lab_null_rates, streams.STREAM_LAB_NULL_RATES_SQL),
     (streams.stream_patient_link_counts, streams.STREAM_PATIENT_LINK_COUNTS_SQL),
     (streams.stream_late_panels, streams.STREAM_LATE_PANELS_SQL),
+    (streams.compact_stream_partials, streams.COMPACT_STREAM_PARTIALS_SQL),
     (streams.stream_lab_panels, panels.UPSERT_LAB_PANELS_SQL),
     (streams.stream_feature_rows, prepare.FEATURE_TABLE_SQL),
 ]
@@ -39,7 +40,7 @@ def _write_slices(root, table, folder, slices):
     return paths
 
 
-@pytest.mark.parametrize("name", ["daily_panel_counts", "lab_panels", "patient_link_counts"])
+@pytest.mark.parametrize("name", ["daily_panel_counts", "lab_null_rates", "late_panels", "lab_panels", "patient_link_counts"])
 def test_restart_without_loss_or_double_counting(spark, sf001, name):
     table = streams.COUNTING_JOBS[name][0]
     work = tempfile.mkdtemp(prefix="stream-test-")
@@ -65,3 +66,23 @@ def test_dump_stream_matches_batch_merge(spark, sf001):
     want = sorted(map(tuple, dump.upsert_patients_from_dump(spark, sf001).collect()), key=repr)
     got = sorted(map(tuple, streams.stream_dump_patients(spark, sf001).collect()), key=repr)
     assert got == want
+
+
+def test_compaction_between_stops_and_repeated_batches(spark, sf0001, tmp_path):
+    from tabflow.streaming import compaction
+
+    name, source = "lab_null_rates", tmp_path / "source"
+    source.mkdir()
+    parts = _write_slices(sf0001, "indis", str(source), 5)
+    os.rename(parts[-1], tmp_path / "later.parquet")
+    sink, checkpoint, counts = f"{tmp_path}/sink", f"{tmp_path}/checkpoint", streams.COMPACTED_JOBS[name]
+    streams.run_job(spark, name, str(source), sink, checkpoint, files_per_batch=1, compact_every=2)
+    assert compaction.finished(spark, f"{sink}/compacted", "upto") == 3
+    # a compaction that was stopped leaves a folder without a success mark
+    os.makedirs(f"{sink}/compacted/upto=9")
+    os.rename(tmp_path / "later.parquet", parts[-1])
+    streams.run_job(spark, name, str(source), sink, checkpoint, files_per_batch=1, compact_every=100)
+    for _ in range(2):  # the second time changes nothing
+        compaction.compact(spark, sink, counts)
+        got = compaction.compacted(spark, sink).select("group_key", "item", "rows", "null_rows")
+        assert_same_rows(got, duck(sf0001), f"SELECT CAST(day AS VARCHAR), column_name, rows, null_rows FROM ({streams.STREAM_LAB_NULL_RATES_SQL})")
