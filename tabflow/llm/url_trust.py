@@ -12,13 +12,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabflow.llm.rows import ROW, numbered, pick
-from tabflow.session import materialize
+from tabflow.session import discard, materialize
 
 #: (host, path, verdict): fits the host and its subdomains where the path starts alike.
 Rule = tuple[str, str, str]
 
 DAMPING = 0.85
-ROUNDS = 10
+#: Ranks are settled when a round adds at most this share to the rank of any host.  After k rounds
+#: each host then lacks at most k + 1 such shares, too little to show in the rounded verdict.
+SETTLED = 1e-12
+#: Rounds from one stored table of ranks to the next.
+STORE_EVERY = 5
 THRESHOLD = 0.5
 #: Names with a dot, wherever they stand in a page; only hosts of the crawl count as linked.
 HOST_NAME = r"(?<![A-Za-z0-9.-])(?:[A-Za-z0-9-]+\.)+[A-Za-z]{2,}(?![A-Za-z0-9-])"
@@ -53,12 +57,13 @@ def host_links(pages: DataFrame) -> DataFrame:
     return counted.join(known, "target", "left_semi")
 
 
-def spread(links: DataFrame, seeds: DataFrame, damping: float = DAMPING, rounds: int = ROUNDS) -> DataFrame:
+def spread(links: DataFrame, seeds: DataFrame, damping: float = DAMPING, settled: float = SETTLED) -> DataFrame:
     """Trust and distrust per host.
 
     ``links`` has ``source, target, n``; ``seeds`` has ``host, trust, distrust``, any weights.
     Returns ``host, trust, distrust`` for all hosts that some of it reaches.  Both kinds spread in
-    one table, by one join and one aggregate a round.
+    one table, by one join and one aggregate a round, until the ranks are settled.  What a round adds
+    is compared with each host's own rank, so hosts far from all seeds count as much as near ones.
     """
     total = seeds.agg(F.sum("trust"), F.sum("distrust")).first()
     start = seeds.select(F.explode(F.array(*[
@@ -69,13 +74,19 @@ def spread(links: DataFrame, seeds: DataFrame, damping: float = DAMPING, rounds:
     out = both.groupBy("kind", "host").agg(F.sum("n").alias("out"))
     edges = materialize(both.join(out, ["kind", "host"]).select("kind", "host", "next", (F.col("n") / F.col("out")).alias("share")), "edges")
     start = materialize(start, "seeds")
-    rank = start
-    for i in range(rounds):
-        passed = rank.join(edges, ["kind", "host"]).select("kind", F.col("next").alias("host"), (F.col("rank") * F.col("share") * damping).alias("rank"))
-        fresh = start.select("kind", "host", (F.col("rank") * (1 - damping)).alias("rank"))
-        rank = passed.unionByName(fresh).groupBy("kind", "host").agg(F.sum("rank").alias("rank"))
-        if i % 5 == 4:
-            rank = materialize(rank, "rank")
+    fresh = start.select("kind", "host", (F.col("rank") * (1 - damping)).alias("rank"), F.lit(0.0).alias("added"))
+    rank, stored = fresh.withColumn("added", F.col("rank")), None
+    while True:
+        for _ in range(STORE_EVERY):
+            passed = rank.join(edges, ["kind", "host"]).select("kind", F.col("next").alias("host"), *[
+                (F.col(c) * F.col("share") * damping).alias(c) for c in ("rank", "added")])
+            rank = passed.unionByName(fresh).groupBy("kind", "host").agg(F.sum("rank").alias("rank"), F.sum("added").alias("added"))
+        rank = materialize(rank, "rank")
+        if stored is not None:
+            discard(stored)
+        stored = rank
+        if (rank.agg(F.max(F.try_divide("added", "rank"))).first()[0] or 0) <= settled:
+            break
     held = [F.coalesce(F.sum(F.when(F.col("kind") == kind, F.col("rank"))), F.lit(0.0)).alias(kind) for kind in ("trust", "distrust")]
     return rank.groupBy("host").agg(*held)
 

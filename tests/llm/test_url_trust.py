@@ -1,4 +1,4 @@
-"""URL rules on hand-made addresses; trust and distrust against dense matrix products."""
+"""URL rules on hand-made addresses; trust and distrust against the solved linear system."""
 
 import numpy as np
 import pytest
@@ -24,7 +24,7 @@ def test_rules(spark):
     assert all(r["verdict"] == "allow" for r in rows if not r["host"])
 
 
-def test_spread_matches_matrix_products(spark):
+def test_spread_matches_solved_system(spark):
     rng = np.random.default_rng(1)
     n = 12
     weight = np.triu(rng.integers(0, 4, (n, n)), 1) + np.tril(rng.integers(0, 2, (n, n)), -1)
@@ -37,10 +37,16 @@ def test_spread_matches_matrix_products(spark):
     for kind, seed, way in ((0, trust, weight), (1, distrust, weight.T)):
         start = seed / seed.sum()
         step = way / np.maximum(way.sum(axis=1, keepdims=True), 1)
-        rank = start
-        for _ in range(url_trust.ROUNDS):
-            rank = (1 - url_trust.DAMPING) * start + url_trust.DAMPING * rank @ step
-        assert [got.get(i, (0, 0))[kind] for i in range(n)] == pytest.approx(rank)
+        rank = np.linalg.solve(np.eye(n) - url_trust.DAMPING * step.T, (1 - url_trust.DAMPING) * start)
+        assert [got.get(i, (0, 0))[kind] for i in range(n)] == pytest.approx(rank, rel=1e-9, abs=0)
+
+
+def test_distrust_reaches_hosts_many_links_away(spark):
+    n = 23
+    links = spark.createDataFrame([(str(i), str(i + 1), 1) for i in range(n)], "source string, target string, n long")
+    seeds = spark.createDataFrame([(str(n), 0.0, 1.0)], "host string, trust double, distrust double")
+    got = {int(r["host"]): r["distrust"] for r in url_trust.spread(links, seeds).collect()}
+    assert got == pytest.approx({i: 0.15 * 0.85 ** (n - i) for i in range(n + 1)})
 
 
 def test_distrust_reaches_hosts_that_link_to_blocked_ones(spark):
