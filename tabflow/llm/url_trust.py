@@ -24,8 +24,14 @@ SETTLED = 1e-12
 #: Rounds from one stored table of ranks to the next.
 STORE_EVERY = 5
 THRESHOLD = 0.5
-#: Names with a dot, wherever they stand in a page; only hosts of the crawl count as linked.
-HOST_NAME = r"(?<![A-Za-z0-9.-])(?:[A-Za-z0-9-]+\.)+[A-Za-z]{2,}(?![A-Za-z0-9-])"
+#: Hosts of the absolute URLs in a page: up to the path as in ``url_part``, or to where the URL ends.
+URL_HOST = r"""://([^/?#\s"'<>]+)"""
+#: Names with a dot and IPv4 addresses, wherever they stand in a page, with their port; only hosts of
+#: the crawl count as linked.  A label is Latin or not, since some scripts put no space before a name.
+HOST_NAME = (r"(?<![\p{IsLatin}0-9.-])(?:"
+             r"(?:(?:[\p{IsLatin}0-9][\p{IsLatin}\p{M}0-9_-]{0,62}+|[\p{L}0-9&&\P{IsLatin}][\p{L}\p{M}0-9_\-&&\P{IsLatin}]{0,62}+)\.)+"
+             r"(?:[Xx][Nn]--[A-Za-z0-9-]++|\p{IsLatin}{2,}+|[\p{L}\p{M}&&\P{IsLatin}]{2,}+)"
+             r"|(?:[0-9]{1,3}\.){3}[0-9]{1,3}+(?!\.[0-9]))(?![\p{IsLatin}0-9-])(?::[0-9]{2,5}+(?![\p{L}0-9]))?")
 
 _CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
@@ -50,8 +56,9 @@ def longest_rule(rules: list[Rule]) -> Column:
 
 def host_links(pages: DataFrame) -> DataFrame:
     """``source``, ``target`` and ``n``: pages of one host that name the other; from ``host`` and ``html``."""
+    names = F.concat(F.regexp_extract_all("html", F.lit(URL_HOST), F.lit(1)), F.regexp_extract_all("html", F.lit(HOST_NAME), F.lit(0)))
     named = pages.where("host <> ''").select(F.col("host").alias("source"), F.explode(F.array_distinct(F.transform(
-        F.regexp_extract_all("html", F.lit(HOST_NAME), F.lit(0)), lower_ascii))).alias("target"))
+        names, lower_ascii))).alias("target"))
     counted = named.where("source <> target").groupBy("source", "target").agg(F.count("*").alias("n"))
     known = pages.select(F.col("host").alias("target")).distinct()
     return counted.join(known, "target", "left_semi")

@@ -58,5 +58,19 @@ def test_distrust_reaches_hosts_that_link_to_blocked_ones(spark):
     assert got == {1: "allow", 2: "allow", 3: "block", 4: "block", 5: "allow"}
 
 
+@pytest.mark.parametrize("html, hosts", [  # made-up pages
+    ('<a href="http://XN--e1afmkfd.xn--p1ai/x">', ["xn--e1afmkfd.xn--p1ai"]), ("see 10.0.0.1.", ["10.0.0.1"]),
+    ("http://bücher.de", ["bücher.de"]), ("bei bücher.de, heute", ["bücher.de"]), ("на почта.рф", ["почта.рф"]),
+    ("http://my_shop.example.com?a", ["my_shop.example.com"]), ("my_shop.example.com", ["my_shop.example.com"]),
+    ("<a href='http://a.org:8080/'>", ["a.org:8080"]), ("a.org:8080", ["a.org:8080"]), ("http://a.org/:8080", ["a.org"]),
+    ("http://localhost/ http://[::1]:80/", ["[::1]:80", "localhost"]), ("localhost", []), ("1.10.0.0.1", []),
+    ("请看a.org的", ["a.org"]), ("_a.org_ (a.org) a.org.2", ["a.org"]), ("a.org: 1", ["a.org"]), ("xa.org a.orgs -a.org", [])])
+def test_hosts_that_a_page_names(spark, html, hosts):
+    known = ["xn--e1afmkfd.xn--p1ai", "10.0.0.1", "bücher.de", "cher.de", "почта.рф", "my_shop.example.com", "shop.example.com",
+             "a.org", "a.org:8080", "localhost", "[::1]:80"]
+    pages = spark.createDataFrame([("from.net", html), *[(h, None) for h in known]], "host string, html string")
+    assert sorted(r["target"] for r in url_trust.host_links(pages).collect()) == hosts
+
+
 def test_empty_table(spark):
     assert url_trust.judge(spark.createDataFrame([], "page_id long, url string, html string"), queries.URL_RULES).count() == 0
