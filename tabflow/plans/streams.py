@@ -45,11 +45,13 @@ COUNTING_JOBS: dict[str, tuple[str, dict[str, Callable], Callable[[DataFrame], D
 
 
 #: Streams whose partials are counts that can be compacted, and the columns that hold them.
-COMPACTED_JOBS: dict[str, Callable[[DataFrame], DataFrame]] = {
-    "daily_panel_counts": inc.item_counts("day", "in_id", "n"),
-    "lab_null_rates": inc.item_counts("day", "column_name", "rows", "null_rows"),
-    "patient_link_counts": inc.item_counts("m_id", "in_id", "n"),
+COUNT_COLUMNS: dict[str, tuple[str, ...]] = {
+    "daily_panel_counts": ("day", "in_id", "n"),
+    "lab_null_rates": ("day", "column_name", "rows", "null_rows"),
+    "patient_link_counts": ("m_id", "in_id", "n"),
 }
+COMPACTED_JOBS: dict[str, Callable[[DataFrame], DataFrame]] = {
+    name: inc.item_counts(*columns) for name, columns in COUNT_COLUMNS.items()}
 #: Batches between two compactions.
 COMPACT_EVERY = 50
 
@@ -70,8 +72,11 @@ def run_job(spark: SparkSession, name: str, source: str, sink: str, checkpoint:
 
 
 def job_result(spark: SparkSession, name: str, sink: str) -> DataFrame:
-    """The running result of a counting job from the partials written so far."""
-    _, _, rollup = COUNTING_JOBS[name]
+    """The running result of a counting job from the partials written so far, compacted or not."""
+    table, partials, rollup = COUNTING_JOBS[name]
+    if name in COMPACTED_JOBS:
+        schema = partials["counts"](spark.createDataFrame([], SCHEMAS[table])).schema
+        return rollup(compaction.partials(spark, sink, inc.item_partials(schema, *COUNT_COLUMNS[name])))
     return rollup(spark.read.parquet(f"{sink}/counts"))
 
 

@@ -32,6 +32,20 @@ def compacted(spark: SparkSession, sink: str) -> DataFrame:
     return spark.read.parquet(f"{sink}/compacted/upto={finished(spark, f'{sink}/compacted', 'upto')}")
 
 
+def partials(spark: SparkSession, sink: str, restore: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Partials that stand for all batches: the latest compacted table and the batches after it.
+
+    ``restore`` turns ``group_key, item, rows, null_rows`` into partials.
+    """
+    upto = finished(spark, f"{sink}/compacted", "upto")
+    if upto < 0:
+        return spark.read.parquet(f"{sink}/counts").drop("batch_id")
+    stored = restore(spark.read.parquet(f"{sink}/compacted/upto={upto}"))
+    if finished(spark, f"{sink}/counts", "batch_id") <= upto:
+        return stored
+    return stored.unionByName(spark.read.parquet(f"{sink}/counts").where(F.col("batch_id") > upto).drop("batch_id"))
+
+
 def compact(spark: SparkSession, sink: str, counts: Callable[[DataFrame], DataFrame]) -> None:
     """Merge the batches since the last compaction into a new one; without such batches nothing changes.
 

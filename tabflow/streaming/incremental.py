@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tabflow.functions.parsing import hours_between, utc_day
 from tabflow.operators import merge, panels, relate
@@ -63,6 +64,12 @@ def item_counts(group: str, item: str, rows: str, null_rows: str | None = None):
     return counts
 
 
+def item_partials(schema: T.StructType, group: str, item: str, rows: str, null_rows: str | None = None):
+    """The way back from ``item_counts``, to partials with the types of ``schema``."""
+    names = {"group_key": group, "item": item, "rows": rows, "null_rows": null_rows}
+    return lambda counts: counts.select(*[F.col(c).cast(schema[n].dataType).alias(n) for c, n in names.items() if n])
+
+
 def late_partial(late_after_hours: float):
     def partial(batch: DataFrame) -> DataFrame:
         """Panel versions of this batch that arrived more than the threshold after drawing."""

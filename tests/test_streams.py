@@ -1,6 +1,7 @@
 """Streams give the batch answer, in any batch sizes and across a stop and restart."""
 
 import os
+import shutil
 import tempfile
 
 import pytest
@@ -86,3 +87,18 @@ def test_compaction_between_stops_and_repeated_batches(spark, sf0001, tmp_path):
         compaction.compact(spark, sink, counts)
         got = compaction.compacted(spark, sink).select("group_key", "item", "rows", "null_rows")
         assert_same_rows(got, duck(sf0001), f"SELECT CAST(day AS VARCHAR), column_name, rows, null_rows FROM ({streams.STREAM_LAB_NULL_RATES_SQL})")
+
+
+@pytest.mark.parametrize("name", streams.COMPACTED_JOBS)
+def test_result_without_the_files_that_a_compaction_covers(spark, sf0001, tmp_path, name):
+    source, sink = tmp_path / "source", f"{tmp_path}/sink"
+    source.mkdir()
+    _write_slices(sf0001, streams.COUNTING_JOBS[name][0], str(source), 5)
+    streams.run_job(spark, name, str(source), sink, f"{tmp_path}/checkpoint", files_per_batch=1, compact_every=2)
+    sql = dict((c[0].__name__, c[1]) for c in CASES)[f"stream_{name}"]
+    # batches 0 to 3 are compacted, batch 4 is not
+    shutil.copytree(sink, tmp_path / "expired", ignore=shutil.ignore_patterns("batch_id=[0-3]"))
+    assert_same_rows(streams.job_result(spark, name, f"{tmp_path}/expired"), duck(sf0001), sql)
+    streams.compaction.compact(spark, sink, streams.COMPACTED_JOBS[name])
+    shutil.copytree(sink, tmp_path / "all_expired", ignore=shutil.ignore_patterns("counts"))
+    assert_same_rows(streams.job_result(spark, name, f"{tmp_path}/all_expired"), duck(sf0001), sql)
