@@ -4,9 +4,10 @@ A rule set rejects a document if any of its measures (share of symbols, of capit
 words, mean word length) is above a cutoff.  A quarter of the labelled documents proposes rule sets
 of growing strictness; the other three certify them, per stratum (language).  A rule set may be
 used in a stratum only if an exact binomial test shows that it rejects at most a ``risk`` share of
-the stratum's good documents.  Strictness levels are tested in a fixed order, up to the first that
+the stratum's good documents that pass the base rules.  Strictness levels are tested in a fixed order, up to the first that
 fails, which needs no correction among levels; between strata the error rate is divided
-(Bonferroni).  With probability 1 - ``error``, no stratum loses more than the stated share.
+(Bonferroni).  With probability 1 - ``error``, the cutoffs cost no stratum more than the stated share
+of these documents.  The base rules are fixed; what they cost comes on top, see ``base_losses``.
 """
 
 from __future__ import annotations
@@ -30,7 +31,7 @@ WINDOW = 5
 COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 #: Share of the proposing quarter's good documents that each level cuts off by each measure.
 LEVELS = (0.0, 0.0005, 0.001, 0.002, 0.005, 0.01)
-#: Largest share of good documents a stratum may lose, and the probability that this fails.
+#: Largest share of good documents a stratum may lose to the cutoffs, and the probability that this fails.
 RISK, ERROR = 0.02, 0.05
 
 
@@ -132,6 +133,14 @@ def certify(labelled: DataFrame, risk: float = RISK, error: float = ERROR, level
     return materialize(passed.select("t.stratum", *[F.col(f"cut.{n}").alias(f"max_{n}") for n in names]), "cutoffs")
 
 
+def base_losses(documents: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+                stratum_col: str = "lang", good_col: str = "quality") -> DataFrame:
+    """Good labelled documents per ``stratum``, and how many the base rules reject: ``good``, ``lost``."""
+    good = pick(labels, id=id_col, good=good_col).where("good = 1").select("id").distinct()
+    return measured(documents, id_col, text_col, stratum_col).join(good, "id", "left_semi").groupBy("stratum").agg(
+        F.count("*").alias("good"), F.count_if(base_failed()).alias("lost"))
+
+
 def judge(documents: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
           stratum_col: str = "lang", good_col: str = "quality", risk: float = RISK, error: float = ERROR) -> DataFrame:
     """Counts and verdict for every row: ``_row``, ``id``, ``COUNTS``, ``base_failed``, ``kept``.

@@ -53,6 +53,14 @@ def test_rejects_junk_and_spares_good_documents(spark):
     assert junk.count(True) == 0
 
 
+def test_losses_to_the_base_rules(spark):
+    long = "one two three four five six seven eight nine ten"
+    documents = spark.createDataFrame([(1, long, "en"), (2, "short", "en"), (3, "short", "en"), (4, "short", None), (5, long, "de")],
+                                      "doc_id long, text string, lang string")
+    labels = spark.createDataFrame([(1, 1), (2, 1), (3, 0), (4, 1), (5, 1)], "doc_id long, quality int")
+    assert {tuple(r) for r in quality.base_losses(documents, labels).collect()} == {("en", 2, 1), (None, 1, 1), ("de", 1, 0)}
+
+
 def test_few_labels_certify_nothing(spark):
     documents, labels = labelled_documents(spark)
     rows = quality.judge(documents, labels.limit(60)).collect()
