@@ -33,8 +33,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def tokenise(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token ids (little-endian 32-bit integers) of each document in the mix."""
-    return bpe.encode(docs, tokenizer_file()).withColumnRenamed("id", "doc_id")
+    """Token ids (little-endian 32-bit integers) of each document in the mix, and the text they decode to."""
+    return bpe.encode(docs, tokenizer_file(), decoded=True).withColumnRenamed("id", "doc_id")
 
 
 STAGES = [("quality rules", keep_good), ("exact copies", drop_exact_copies), ("near copies", drop_near_copies),

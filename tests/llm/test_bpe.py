@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from odd_rows import empty_documents, odd_documents
 from tabflow.llm import bpe, queries
 
@@ -36,6 +37,13 @@ def test_documents(spark, sf001, file):
     check(spark.read.parquet(os.path.join(sf001, "documents.parquet")).select("doc_id", "text"), file)
 
 
+def test_pipeline_returns_ids_and_decoded_text(spark, file):
+    documents = odd_documents(spark)
+    rows = corpus_pipeline.tokenise(spark, documents, "").collect()
+    assert all(r["ids"] is not None for r in rows)
+    assert sorted((repr(r["doc_id"]), r["text"]) for r in rows) == sorted((repr(r["doc_id"]), r["text"] or "") for r in documents.collect())
+
+
 def test_packed_numbers():
     numbers = np.array([0, 1, 127, 128, 16383, 16384, 2_097_151, 2_097_152, (1 << 28) - 1, 5])
     data, sizes = bpe.pack(numbers)
