@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabflow.llm import bpe, exact_dedup, language, mixing, quality, repeats, shards, simhash, url_trust, warc
+from tabflow.llm import bpe, exact_dedup, language, mixing, pii, quality, repeats, shards, simhash, url_trust, warc
 
 SHARDS = 40
 
@@ -104,3 +104,11 @@ def quality_verdicts(spark: SparkSession, root: str) -> DataFrame:
     """Counts and verdict of the quality rules for every document, with cutoffs certified on ``labels``."""
     found = quality.judge(read(spark, root, "documents"), read(spark, root, "labels"))
     return found.drop("_row").withColumnRenamed("id", "doc_id")
+
+
+def personal_data(spark: SparkSession, root: str) -> DataFrame:
+    """Personal data in every document: counts and a digest of the certain kinds, places of all kinds."""
+    found = pii.find_personal_data(read(spark, root, "documents"))
+    counts = [pii.number_of(F.col("spans"), kind).alias(f"n_{kind}") for kind in pii.CERTAIN]
+    return found.select(F.col("id").alias("doc_id"), *counts, F.sha2(pii.spelled(F.col("spans"), pii.CERTAIN), 256).alias("base_sha256"),
+                        pii.spelled(F.col("spans")).alias("spans"))
