@@ -5,8 +5,7 @@ exact and near duplicates, repeated passages, source mixing, tokenisation, langu
 identification, URL trust, sharding and web archives.  ``queries`` applies each operator to a
 folder of tables.
 
-Operators that come back to a row after a shuffle number the rows of their input with
-``rows.numbered``.  They therefore read their input more than once and expect it to give the same
-rows in the same order each time, as a stored table does; ``tabflow.session.materialize`` makes
-such a table from any DataFrame.
+Operators that return to a row after a shuffle name it by its file and its place there
+(``rows.numbered``), which does not depend on how Spark cuts the files.  Input that is no plain
+Parquet table is stored once first.
 """

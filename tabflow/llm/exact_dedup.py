@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tabflow.llm.rows import ROW, SPACE, numbered, pick
+from tabflow.llm.rows import ROW, SPACE, numbered, pick, stored, without_rows
 from tabflow.session import materialize
 
 #: Counters of the summary; also bounds the rows that are broadcast.
@@ -87,5 +87,5 @@ def find_copies(documents: DataFrame, id_col: str = "doc_id", text_col: str = "t
 def drop_copies(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                 counters: int = COUNTERS) -> DataFrame:
     """The documents without their exact copies, all columns as they were (see ``find_copies``)."""
-    lost = find_copies(documents, id_col, text_col, counters).where(~F.col("kept")).select(ROW)
-    return numbered(documents).join(lost, ROW, "left_anti").drop(ROW)
+    documents = stored(documents)
+    return without_rows(documents, find_copies(documents, id_col, text_col, counters).where(~F.col("kept")))

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tabflow.llm.rows import WORD, numbered, pick, ranked, without
+from tabflow.llm.rows import ROW, WORD, fresh, numbered, pick, ranked, stored
 from tabflow.session import materialize
 
 #: How often a source may be repeated at most.
@@ -91,7 +91,8 @@ def plan_copies(documents: DataFrame, id_col: str = "doc_id", text_col: str = "t
 def mix(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source",
         seed: int = 42, weights=WEIGHTS, max_repeats: int = MAX_REPEATS) -> DataFrame:
     """The mixed documents: each row as often as ``plan_copies`` says, columns as they were."""
+    documents = stored(documents)
     plan = plan_copies(documents, id_col, text_col, source_col, seed, weights, max_repeats)
-    often = plan.where("copies > 0").select("_row", F.col("copies").alias("_copies"))
-    repeated = numbered(without(documents, "_copies")).join(often, "_row")
-    return repeated.withColumn("_copies", F.explode(F.sequence(F.lit(1), F.col("_copies")))).drop("_row", "_copies")
+    row, copies = fresh(documents, ROW), fresh(documents, "_copies")
+    repeated = numbered(documents, row).join(plan.where("copies > 0").select(F.col(ROW).alias(row), F.col("copies").alias(copies)), row)
+    return repeated.withColumn(copies, F.explode(F.sequence(F.lit(1), F.col(copies)))).drop(row, copies)

@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tabflow.llm.rows import ROW, numbered, pick, word_blocks
+from tabflow.llm.rows import ROW, ROW_TYPE, numbered, pick, stored, without_rows, word_blocks
 from tabflow.session import materialize
 
 SYMBOLS = b"#*$%&|<>"
@@ -80,7 +80,7 @@ def measured(documents: DataFrame, id_col: str, text_col: str, stratum_col: str)
                                              [ROW, "id", "stratum", *names])
 
     kinds = dict(rows.dtypes)
-    return rows.mapInArrow(count, f"{ROW} long, id {kinds['id']}, stratum {kinds['stratum']}, "
+    return rows.mapInArrow(count, f"{ROW} {ROW_TYPE}, id {kinds['id']}, stratum {kinds['stratum']}, "
                            + ", ".join(f"{n} long" for n in names))
 
 
@@ -163,5 +163,5 @@ def judge(documents: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_
 def drop_poor(documents: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
               stratum_col: str = "lang", good_col: str = "quality", risk: float = RISK, error: float = ERROR) -> DataFrame:
     """The documents that ``judge`` keeps, all columns as they were."""
-    lost = judge(documents, labels, id_col, text_col, stratum_col, good_col, risk, error).where(~F.col("kept")).select(ROW)
-    return numbered(documents).join(lost, ROW, "left_anti").drop(ROW)
+    documents = stored(documents)
+    return without_rows(documents, judge(documents, labels, id_col, text_col, stratum_col, good_col, risk, error).where(~F.col("kept")))

@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tabflow.llm.rows import ROW, numbered, pick
+from tabflow.llm.rows import ROW, ROW_TYPE, numbered, pick
 from tabflow.session import discard, materialize
 
 LENGTH = 200
@@ -177,12 +177,11 @@ def repeated_runs(rows: DataFrame, length: int = LENGTH, gram: int = GRAM, index
             texts = batch.column("text")
             ends = np.r_[0, np.cumsum([len(t.as_buffer() or b"") for t in texts], dtype=np.int64)]
             data = np.frombuffer(b"".join(t.as_py() for t in texts), np.uint8)
-            number = batch.column(ROW).to_numpy()
             for text, first, count, part, digest in fragments(data, ends, length, gram):
-                yield pa.RecordBatch.from_arrays([pa.array(number[text]), pa.array(first), pa.array(count), pa.array(part), pa.array(digest)],
+                yield pa.RecordBatch.from_arrays([batch.column(ROW).take(pa.array(text)), pa.array(first), pa.array(count), pa.array(part), pa.array(digest)],
                                                  [ROW, "first", "n", "part", "digest"])
 
-    every = materialize(rows.mapInArrow(cut, f"{ROW} long, first long, n long, part long, digest long"), "fragments")
+    every = materialize(rows.mapInArrow(cut, f"{ROW} {ROW_TYPE}, first long, n long, part long, digest long"), "fragments")
     # Stored, so that the join below has a plain shuffle on both sides, and Spark can split a part
     # that fills a large share of the corpus.
     often = materialize(every.groupBy("part").agg(F.count("*").alias("_n")).where("_n > 1").select("part"), "often")
@@ -208,13 +207,14 @@ def repeated_runs(rows: DataFrame, length: int = LENGTH, gram: int = GRAM, index
         index = RunIndex(texts["text"].to_pylist())
         repeats = index.statistics() >= length
         out: list[tuple[int, int, int]] = []
-        for start, end, row, first, copies in zip(index.starts, index.starts[1:], *(texts[c].to_pylist() for c in (ROW, "first", "copies"))):
+        for i, (start, end, first, copies) in enumerate(zip(index.starts, index.starts[1:], *(texts[c].to_pylist() for c in ("first", "copies")))):
             if copies == 1:
-                out += [(row, first + a, first + b + length - 1) for a, b in _runs(repeats[start:end]).tolist()]
-        return pa.table([pa.array(c, pa.int64()) for c in zip(*out)] or [pa.array([], pa.int64())] * 3, [ROW, "first", "last"])
+                out += [(i, first + a, first + b + length - 1) for a, b in _runs(repeats[start:end]).tolist()]
+        text, first, last = (pa.array(c, pa.int64()) for c in zip(*out)) if out else [pa.array([], pa.int64())] * 3
+        return pa.table([texts[ROW].take(text), first, last], [ROW, "first", "last"])
 
     shards = F.pmod(F.xxhash64("part"), F.lit(size // index_bytes + 1))
-    places = f"{ROW} long, first long, last long"
+    places = f"{ROW} {ROW_TYPE}, first long, last long"
     indexed = found.where(F.col("kinds") <= together).withColumn("shard", shards).groupBy("shard").applyInArrow(compare, places)
 
     # Too many kinds for one index: their windows meet one by one.

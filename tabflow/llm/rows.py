@@ -1,37 +1,72 @@
-"""Helpers shared by the corpus operators: row numbers, gapless ranks, column clean-up, words."""
+"""Helpers shared by the corpus operators: row identities, gapless ranks, column clean-up, words."""
 
 from __future__ import annotations
 
 import re
 from collections.abc import Iterator
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tabflow.session import materialize
+
 #: ASCII white space, which separates words everywhere in this package (a Java character class).
 SPACE = r"[\x20\x09-\x0D]"
 #: A word: a run of anything else.
 WORD = r"[^\x20\x09-\x0D]+"
 
+#: Column that names a row by its file (as a hash of the path) and its place in it.
 ROW = "_row"
+ROW_TYPE = "struct<file: long, row: long>"
 
 _SPACE_BYTE = re.compile(rb"[\x20\x09-\x0d]")
 
 
-def without(df: DataFrame, *names: str) -> DataFrame:
-    """Drop the columns an operator is about to write, whatever their letter case."""
-    taken = {n.lower() for n in names}
-    return df.select(*[_quoted(c) for c in df.columns if c.lower() not in taken])
-
-
 def pick(df: DataFrame, **columns: str | Column) -> DataFrame:
     """Select and rename columns; all other columns, however named, are left behind."""
-    return df.select(*[(df[_name(c)] if isinstance(c, str) else c).alias(n) for n, c in columns.items()])
+    return df.select(*[(df[_quoted(c)] if isinstance(c, str) else c).alias(n) for n, c in columns.items()])
+
+
+def stored(df: DataFrame) -> DataFrame:
+    """The DataFrame itself if it only selects from Parquet files, else a stored copy."""
+    plan = df._jdf.queryExecution().analyzed()
+    repeatable = plan.deterministic()
+    while plan.nodeName() in ("Project", "Filter", "SubqueryAlias"):
+        plan = plan.children().head()
+    if repeatable and plan.nodeName() == "LogicalRelation":
+        try:
+            df.select(df.metadataColumn("_metadata")["row_index"])
+            return df
+        except AnalysisException:  # no Parquet
+            pass
+    return materialize(df, "rows")
+
 
+def numbered(df: DataFrame, name: str = ROW) -> DataFrame:
+    """Add ``_row``, which names each row by its file and place.
 
-def numbered(df: DataFrame) -> DataFrame:
-    """Add ``_row``, a unique number that stays the same each time a stored table is read."""
-    return without(df, ROW).withColumn(ROW, F.monotonically_increasing_id())
+    It stays the same however Spark cuts the files into tasks, so a row found in one read is found
+    again in the next.  Read a table that is no plain Parquet table once by ``stored`` first.
+    """
+    df = stored(df)
+    place = df.metadataColumn("_metadata")
+    place = F.struct(F.xxhash64(place["file_path"]).alias("file"), place["row_index"].alias("row"))
+    return df.select(*[df[_quoted(c)] for c in df.columns if c.lower() != name.lower()], place.alias(name))
+
+
+def fresh(df: DataFrame, name: str) -> str:
+    """A column name that the table does not have yet."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name = "_" + name
+    return name
+
+
+def without_rows(df: DataFrame, lost: DataFrame) -> DataFrame:
+    """The table without the rows that ``lost`` names in ``_row``, all columns as they were."""
+    name = fresh(df, ROW)
+    return numbered(df, name).join(lost.select(F.col(ROW).alias(name)), name, "left_anti").drop(name)
 
 
 def ranked(df: DataFrame, name: str, group: list[str], bucket: str, order: list[Column]) -> DataFrame:
@@ -52,17 +87,19 @@ def word_blocks(text: bytes, keep: int = 0, size: int = 1 << 20) -> Iterator[lis
     """The words of a text in lists that each cover about ``size`` bytes.
 
     Each list but the first begins with the last ``keep`` words of the one before, so that windows
-    of ``keep + 1`` words are seen whole and once.
+    of ``keep + 1`` words are seen whole and once.  A text of fewer words gives one list, one without
+    words none.
     """
     last: list[bytes] = []
-    at = 0
+    at, unseen = 0, False
     while at < len(text):
         cut = _SPACE_BYTE.search(text, at + size) if at + size < len(text) else None
         end = cut.end() if cut else len(text)
-        words = last + text[at:end].split()
-        if len(words) > keep or end == len(text):
+        new = text[at:end].split()
+        words, unseen = last + new, unseen or bool(new)
+        if unseen and (len(words) > keep or end == len(text)):
             yield words
-            last = words[-keep:] if keep else []
+            last, unseen = words[-keep:] if keep else [], False
         else:
             last = words
         at = end
@@ -71,5 +108,3 @@ def word_blocks(text: bytes, keep: int = 0, size: int = 1 << 20) -> Iterator[lis
 def _quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
-
-_name = _quoted

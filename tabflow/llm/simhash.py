@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabflow.llm.components import components
-from tabflow.llm.rows import ROW, numbered, pick, word_blocks
+from tabflow.llm.rows import ROW, ROW_TYPE, numbered, pick, stored, without_rows, word_blocks
 from tabflow.session import materialize
 
 BITS = 64
@@ -63,7 +63,7 @@ def fingerprints(documents: DataFrame, id_col: str, text_col: str, shingle: int)
                                              [ROW, "id", "fp"])
 
     kind = dict(rows.dtypes)["id"]
-    return rows.mapInArrow(hashed, f"{ROW} long, id {kind}, fp long")
+    return rows.mapInArrow(hashed, f"{ROW} {ROW_TYPE}, id {kind}, fp long")
 
 
 def covering_masks(radius: int) -> list[int]:
@@ -176,5 +176,5 @@ def near_groups(documents: DataFrame, id_col: str = "doc_id", text_col: str = "t
 def drop_near_copies(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle: int = 3,
                      radius: int = 2) -> DataFrame:
     """One document of each group of ``near_groups``, all columns as they were."""
-    lost = near_groups(documents, id_col, text_col, shingle, radius).where(~F.col("kept")).select(ROW)
-    return numbered(documents).join(lost, ROW, "left_anti").drop(ROW)
+    documents = stored(documents)
+    return without_rows(documents, near_groups(documents, id_col, text_col, shingle, radius).where(~F.col("kept")))

@@ -47,9 +47,9 @@ def plan_records(pages: DataFrame, revisit_bytes: int = REVISIT_BYTES) -> DataFr
     return joined.select(ROW, "size", "digest", *[F.when(revisits, F.col(c)).alias(c) for c in ("target_row", "target_id")])
 
 
-def record_id(row: int, page: object) -> str:
+def record_id(row: dict, page: object) -> str:
     """A record's URI names its page; the row tells pages with equal ids apart."""
-    return f"urn:page:{row}:{'' if page is None else page}"
+    return f"urn:page:{row['file']}.{row['row']}:{'' if page is None else page}"
 
 
 def headers(row: dict, date: str) -> bytes:
@@ -142,7 +142,7 @@ def read_records(stream, chunk: int = CHUNK) -> Iterator[dict]:
         left = int(fields["Content-Length"]) - len(http) - 4
         revisit = fields["WARC-Type"] == "revisit"
         page, target = ([None, None] if x is None else x.strip("<>").split(":", 3)[2:] for x in (fields["WARC-Record-ID"], fields.get("WARC-Refers-To")))
-        record = {"row": int(page[0]), "id": page[1] or None, "record_type": fields["WARC-Type"], "refers_to": target[1] or None,
+        record = {"row": page[0], "id": page[1] or None, "record_type": fields["WARC-Type"], "refers_to": target[1] or None,
                   "url": fields.get("WARC-Target-URI")}
         digest, seen, number = hashlib.sha1(), 0, 0
         while True:
@@ -163,12 +163,12 @@ def read_records(stream, chunk: int = CHUNK) -> Iterator[dict]:
 def read_archives(spark: SparkSession, archives: DataFrame, with_data: bool = True, chunk: int = CHUNK) -> DataFrame:
     """The table of chunks of all archives listed in ``path``, one task per archive.
 
-    Returns ``row``, ``id`` (as text), ``url``, ``record_type``, ``refers_to`` (id of the response),
+    Returns ``row`` (names the record), ``id`` (as text), ``url``, ``record_type``, ``refers_to`` (id of the response),
     ``chunk``, ``data`` (null unless ``with_data``), ``last``, and ``payload_bytes`` and
     ``payload_digest`` of the payload up to and with this chunk.  A revisit has one chunk without
     data and the size and digest of the full payload.
     """
-    kinds = [("row", pa.int64()), ("id", pa.string()), ("url", pa.string()), ("record_type", pa.string()), ("refers_to", pa.string()),
+    kinds = [("row", pa.string()), ("id", pa.string()), ("url", pa.string()), ("record_type", pa.string()), ("refers_to", pa.string()),
              ("chunk", pa.int64()), ("data", pa.binary()), ("last", pa.bool_()), ("payload_bytes", pa.int64()), ("payload_digest", pa.string())]
     schema = pa.schema(kinds)
 

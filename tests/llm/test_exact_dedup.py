@@ -33,7 +33,7 @@ def test_groups_match_plain_grouping(spark):
 def test_dropping_keeps_one_row_of_each_text_with_all_columns(spark):
     documents = odd_documents(spark)
     kept = exact_dedup.drop_copies(documents)
-    assert sorted(kept.columns) == sorted(c for c in documents.columns if c != "_row")
+    assert sorted(kept.columns) == sorted(documents.columns)
     texts = [plain(r["text"]) for r in kept.collect()]
     assert sorted(texts) == sorted({plain(r["text"]) for r in documents.collect()})
 

@@ -2,6 +2,8 @@
 
 import pytest
 
+from collections import Counter
+
 from odd_rows import empty_documents, odd_documents
 from tabflow.llm import mixing
 
@@ -37,7 +39,8 @@ def test_copies_follow_the_rate_and_repeat(spark):
         part = [r for r in plan if r["id"] % 4 == source]
         assert sum(r["size"] * r["copies"] for r in part) == pytest.approx(part[0]["target"], rel=0.01)
         assert max(r["copies"] for r in part) - min(r["copies"] for r in part) <= 1
-    assert sorted(plan) == sorted(mixing.plan_copies(documents).collect())
+    again = mixing.plan_copies(documents).collect()
+    assert sorted(r[1:] for r in plan) == sorted(r[1:] for r in again)
 
 
 def test_long_documents_do_not_pull_a_source_off_its_target(spark):
@@ -52,8 +55,7 @@ def test_long_documents_do_not_pull_a_source_off_its_target(spark):
 def test_odd_rows(spark):
     documents = odd_documents(spark)
     plan = mixing.plan_copies(documents).collect()
-    assert len(plan) == documents.count()
-    assert all(r["size"] == len((t or "").encode().split()) for r, t in
-               zip(sorted(plan), [r["text"] for r in documents.collect()]))
+    assert Counter((r["id"], r["size"]) for r in plan) == Counter(
+        (r["doc_id"], len((r["text"] or "").encode().split())) for r in documents.collect())
     assert mixing.mix(documents).count() == sum(r["copies"] for r in plan)
     assert mixing.mix(empty_documents(spark)).count() == 0

@@ -8,6 +8,7 @@ import xxhash
 
 from odd_rows import empty_documents, odd_documents, prose
 from tabflow.llm import simhash
+from tabflow.llm.rows import word_blocks
 
 
 def plain_fingerprint(text, n):
@@ -76,6 +77,24 @@ def test_long_text_is_read_whole(monkeypatch):
     assert simhash.fingerprint(text.encode(), 3) == plain_fingerprint(text, 3)
 
 
+def test_blocks_give_each_window_once():
+    # blocks end in the middle of white space, at its edges and at the end of the text
+    for text in (b"a b c d   e\n  f ", b"aa bb cc dd \n  ", b"ab   ", b"    ", b"", b"a b" + b" " * 40, b" " * 40 + b"a b c"):
+        words = text.split()
+        for keep in (0, 1, 2):
+            for size in range(1, 20):
+                blocks = list(word_blocks(text, keep, size))
+                windows = [tuple(b[i:i + keep + 1]) for b in blocks for i in range(len(b) - keep)]
+                assert windows == [tuple(words[i:i + keep + 1]) for i in range(len(words) - keep)]
+                assert len(words) > keep or blocks == [words] * bool(words)
+
+
+def test_white_space_at_the_end_of_a_long_text():
+    text = b"one two three four " * 55_189
+    text = text[:1 << 20].rstrip() + b" "
+    assert simhash.fingerprint(text + b"\n  ", 3) == simhash.fingerprint(text, 3)
+
+
 def test_odd_rows(spark):
     documents = odd_documents(spark)
     found = simhash.near_groups(documents).collect()
