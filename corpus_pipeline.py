@@ -1,6 +1,8 @@
 """From raw documents to token ids: filter, remove copies, mix the sources, tokenise.
 
-Each stage is a function of ``(spark, docs, sf_dir)`` that works on what the stage before it kept.
+Each stage is a function of ``(spark, docs, sf_dir)`` that works on what the stage before it kept.  All
+stages count a null text as empty, accept repeated rows and repeated or missing ids, keep further
+columns as they are (the last returns its own) and give an empty table for an empty one.
 """
 
 from __future__ import annotations
@@ -9,26 +11,26 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tabflow.llm import bpe, exact_dedup, mixing, quality, simhash
 from tabflow.llm.queries import read, tokenizer_file
-from tabflow.session import materialize
+from tabflow.session import discard, materialize
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what the quality rules reject; their cutoffs are certified on the labelled documents."""
+    """Drop what the quality rules reject, empty texts included; their cutoffs are certified on the labelled documents."""
     return quality.drop_poor(docs, read(spark, sf_dir, "labels"))
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of equal texts."""
+    """Keep one document of each group of equal texts: that with the smallest id, the first of several."""
     return exact_dedup.drop_copies(docs)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of near duplicates."""
+    """Keep one document of each group of near duplicates: that with the smallest id, the first of several."""
     return simhash.drop_near_copies(docs, shingle=3, radius=2)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat or thin the documents of each source to reach its target."""
+    """Repeat or thin the documents of each source to reach its target; those without a source form one."""
     return mixing.mix(docs)
 
 
@@ -42,8 +44,11 @@ STAGES = [("quality rules", keep_good), ("exact copies", drop_exact_copies), ("n
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the documents of a folder; each stage's result is stored before the next reads it."""
-    docs = read(spark, sf_dir, "documents")
+    """Apply all stages to the documents of a folder; each stage's result is stored until the next one's is."""
+    docs, last = read(spark, sf_dir, "documents"), None
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir), "stage")
+        if last is not None:
+            discard(last)
+        last = docs
     return docs
