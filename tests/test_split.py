@@ -40,7 +40,7 @@ def test_patients_split_exactly_per_class(spark, sf001):
 def test_split_follows_changed_tables_and_alternating_folders(spark, tmp_path, sf0001, sf001):
     names = ["dispat", "rel12", "indis", "rel11", "bio"]
     for name in names:
-        shutil.copyfile(os.path.join(sf0001, f"{name}.parquet"), tmp_path)
+        shutil.copyfile(os.path.join(sf0001, f"{name}.parquet"), tmp_path / f"{name}.parquet")
     first = split.stratified_split(spark, str(tmp_path))
     n = first.count()
     other = split.stratified_split(spark, sf001)
