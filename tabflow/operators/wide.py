@@ -14,6 +14,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tabflow.operators import profile
 from tabflow.session import materialize
 
 CHAIN_COLUMNS = {
@@ -170,3 +171,49 @@ def pair_value_counts(dispat: DataFrame, chain_frames: dict[str, DataFrame], col
             out.append(per_patient.groupBy("x", "y", "Type").agg(F.sum(F.col("k") * F.col("w")).cast("long").alias("count"))
                        .select(F.lit(a).alias("x_col"), F.lit(b).alias("y_col"), "x", "y", "Type", "count"))
     return reduce(lambda u, v: u.unionByName(v), out)
+
+
+def correlation_terms(dispat: DataFrame, chain_frames: dict[str, DataFrame], columns: list[str], parse) -> DataFrame:
+    """Terms for ``profile.correlations`` over the wide rows, without building them.
+
+    Columns of one chain vary together, so each of its rows is a term, as often as the patient's other
+    chains multiply to.  Columns of different chains are independent within a patient: there a patient is
+    one term, made of each column's count, mean, sum of squares and extremes.
+    """
+    mult = stored_multiplicities(dispat, chain_frames)
+    number = {c: i for i, c in enumerate(columns)}
+    chain_of = {c: _chain_of(c) for c in columns}
+    per_patient = mult.select("m_id", "wide_rows", *[f"n_{n}" for n in chain_frames], *[parse(c).alias(c) for c in columns if chain_of[c] is None])
+    moments, terms = {}, []
+    for c in columns:
+        if chain_of[c] is None:
+            moments[c] = [F.col(c).isNotNull().cast("long"), F.col(c), F.lit(0.0), F.col(c), F.col(c)]
+    for chain, frame in chain_frames.items():
+        own = [c for c in columns if chain_of[c] == chain]
+        if not own:
+            continue
+        numbers = materialize(frame.select("m_id", *[parse(c).alias(c) for c in own]), "numbers")
+        if len(own) > 1:
+            others = (F.col("wide_rows") / F.col(f"n_{chain}")).alias("_weight")
+            weighted = numbers.join(mult.select("m_id", others), "m_id")
+            terms.append(profile.pair_terms(weighted, {c: number[c] for c in own}, F.col("_weight")).where("i < j"))
+        per_patient = per_patient.join(numbers.groupBy("m_id").agg(*[F.array(
+            F.count(c).cast("double"), F.avg(c), F.var_pop(c) * F.count(c), F.min(c), F.max(c)).alias(c) for c in own]), "m_id", "left")
+        moments |= {c: [F.col(c)[i] for i in range(5)] for c in own}
+    # One entry per column: its chain (patient columns have none), the rows of that chain, and the moments.
+    chains_in_order = list(chain_frames)
+    entries = F.array(*[F.struct(
+        F.lit(chains_in_order.index(chain_of[c]) if chain_of[c] else -1 - number[c]).alias("chain"),
+        (F.col(f"n_{chain_of[c]}") if chain_of[c] else F.lit(1).cast("long")).alias("rows"),
+        *[m.cast("double").alias(name) for m, name in zip(moments[c], ("n", "mean", "ss", "lo", "hi"))]) for c in columns])
+    stored = materialize(per_patient.select("wide_rows", entries.alias("entries")), "patient-moments")
+    pairs = profile.column_pairs(stored, "entries")
+    same = F.col("i") == F.col("j")
+    pairs = pairs.where((same | (F.col("a.chain") != F.col("b.chain"))) & (F.col("a.n") > 0) & (F.col("b.n") > 0))
+    # Wide rows for one row of the chains of both columns.
+    rest = F.when(same, F.col("wide_rows") / F.col("a.rows")).otherwise(F.col("wide_rows") / F.col("a.rows") / F.col("b.rows"))
+    times = {"a": F.when(same, rest).otherwise(rest * F.col("b.n")), "b": F.when(same, rest).otherwise(rest * F.col("a.n"))}
+    across = pairs.select("i", "j", F.round(F.col("a.n") * times["a"]).cast("long").alias("n"), *[
+        c for s in "ab" for c in (F.col(s)["mean"].alias(s), (F.col(s)["ss"] * times[s]).alias(f"{s}_ss"),
+                                  F.col(s)["lo"].alias(f"{s}_lo"), F.col(s)["hi"].alias(f"{s}_hi"))])
+    return reduce(lambda a, b: a.unionByName(b), terms, across)

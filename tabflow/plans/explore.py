@@ -3,8 +3,7 @@ correlations and pair plots, each as the table of numbers behind the chart.
 
 Single-column statistics are computed from weighted value counts (each raw value with the
 number of wide rows holding it), counted per chain without building the wide table.  Pairwise
-statistics need the joint rows, so they aggregate the wide join as it streams out of the join,
-without storing it.
+statistics come from each patient's chains, multiplied.
 """
 
 from __future__ import annotations
@@ -91,13 +90,10 @@ def class_density_curves(spark: SparkSession, root: str, values: DataFrame | Non
         "column_name", "Type", "point", "x", "density", (F.col("density") * F.col("n") / F.col("label_total")).alias("scaled"))
 
 
-def _wide_numbers(spark: SparkSession, root: str, rows: DataFrame | None = None) -> DataFrame:
-    return profile.parsed_numbers(wide_rows_of(spark, root) if rows is None else rows, NUMERIC_COLUMNS, [])
-
-
-def correlation_matrix(spark: SparkSession, root: str, rows: DataFrame | None = None) -> DataFrame:
+def correlation_matrix(spark: SparkSession, root: str) -> DataFrame:
     """Pearson correlation of every ordered pair of numeric columns, over rows where both exist."""
-    return profile.correlation_matrix(_wide_numbers(spark, root, rows), NUMERIC_COLUMNS)
+    dispat, chain_frames = _wide_parts(spark, root)
+    return profile.correlations(wide.correlation_terms(dispat, chain_frames, NUMERIC_COLUMNS, parse_number), NUMERIC_COLUMNS)
 
 
 def pair_counts_by_type(spark: SparkSession, root: str) -> DataFrame:
@@ -110,8 +106,8 @@ def pair_counts_by_type(spark: SparkSession, root: str) -> DataFrame:
 
 
 def approx_describe_numeric(spark: SparkSession, root: str) -> DataFrame:
-    """Summary statistics with sketch-based quartiles, for columns with many distinct values."""
-    return profile.approx_describe(_wide_numbers(spark, root), NUMERIC_COLUMNS)
+    """Summary statistics with quartiles from summaries, for columns with very many distinct values."""
+    return profile.approx_describe(profile.weighted_numbers(_weighted(spark, root, NUMERIC_COLUMNS), ["column_name"]), NUMERIC_COLUMNS)
 
 
 def explore_patient_profile(spark: SparkSession, root: str) -> DataFrame:
@@ -131,7 +127,7 @@ def explore_patient_profile(spark: SparkSession, root: str) -> DataFrame:
         "feature_histograms": feature_histograms(spark, root, values),
         "density_curves": density_curves(spark, root, values),
         "box_stats_by_type": box_stats_by_type(spark, root, values),
-        "correlation_matrix": correlation_matrix(spark, root, rows),
+        "correlation_matrix": correlation_matrix(spark, root),
         "pair_counts_by_type": pair_counts_by_type(spark, root),
         "class_density_curves": class_density_curves(spark, root, values),
     }
