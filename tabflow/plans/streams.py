@@ -15,11 +15,14 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tabflow.operators import panels
 from tabflow.plans.common import output_path, sources
+from tabflow.plans.panels import merge_panels
+from tabflow.sources import keyed, sqldump
 from tabflow.sources.tables import SCHEMAS, table_path
 from tabflow.streaming import compaction
 from tabflow.streaming import incremental as inc
-from tabflow.streaming.runner import read_stream, run_partials, run_to_files
+from tabflow.streaming.runner import read_stream, run_batches, run_partials, run_to_files
 
 
 def _paths(spark: SparkSession, name: str) -> tuple[str, str]:
@@ -39,8 +42,6 @@ COUNTING_JOBS: dict[str, tuple[str, dict[str, Callable], Callable[[DataFrame], D
     "lab_null_rates": ("indis", {"counts": inc.null_rate_partial}, inc.null_rate_rollup),
     "patient_link_counts": ("rel12", {"counts": inc.link_count_partial}, inc.link_count_rollup),
     "late_panels": ("indis", {"counts": inc.late_partial(72.0)}, inc.late_rollup),
-    "lab_panels": ("indis", {"counts": inc.panel_version_partial, "quarantine": inc.invalid_value_partial},
-                   lambda p: inc.panel_version_rollup(p.drop("batch_id"))),
 }
 
 
@@ -117,13 +118,26 @@ def stream_late_panels(spark: SparkSession, root: str) -> DataFrame:
     return _counting_job(spark, root, "late_panels")
 
 
-def stream_lab_panels(spark: SparkSession, root: str) -> DataFrame:
-    """Current panel table (latest version per panel) maintained from the panel stream.
+def run_lab_panels(spark: SparkSession, source: str, sink: str, checkpoint: str, files_per_batch: int | None = None) -> None:
+    """Merge arriving panel rows into ``<sink>/panels`` and store their invalid values in ``<sink>/quarantine``."""
+    def write(batch: DataFrame, batch_id: int) -> None:
+        panels.invalid_values(batch).write.mode("overwrite").parquet(f"{sink}/quarantine/batch_id={batch_id}")
+        merge_panels(f"{sink}/panels", batch, batch_id)
 
-    Each batch stores its distinct panel versions and its invalid values (the quarantine);
-    the current table is the latest version per panel over all stored versions.
-    """
-    return _counting_job(spark, root, "lab_panels")
+    run_batches(read_stream(spark, source, SCHEMAS["indis"], files_per_batch), write, checkpoint)
+
+
+def lab_panels_result(spark: SparkSession, sink: str) -> DataFrame:
+    """The current panels as merged so far."""
+    schema = panels.latest_panels(panels.panel_updates(spark.createDataFrame([], SCHEMAS["indis"]))).schema
+    return panels.with_version_counts(keyed.current(spark, f"{sink}/panels", schema))
+
+
+def stream_lab_panels(spark: SparkSession, root: str) -> DataFrame:
+    """Current panel table (latest version per panel), into which each batch of the panel stream is merged."""
+    sink, checkpoint = _paths(spark, "lab_panels")
+    run_lab_panels(spark, table_path(root, "indis"), sink, checkpoint)
+    return lab_panels_result(spark, sink)
 
 
 def run_feature_rows(spark: SparkSession, root: str, source: str, sink: str, checkpoint: str,
@@ -142,22 +156,36 @@ def stream_feature_rows(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(sink)
 
 
-def run_dump_patients(spark: SparkSession, source: str, sink: str, checkpoint: str,
+def run_dump_patients(spark: SparkSession, dispat: DataFrame, source: str, sink: str, checkpoint: str,
                       files_per_batch: int | None = None) -> None:
-    """Stream dump lines into batch-keyed accepted and quarantined patient tuples."""
-    run_counting(spark, source, "sqldump", {"tuples": inc.dump_patient_partial}, sink, checkpoint, files_per_batch)
+    """Merge the patient tuples of arriving dump lines into ``<sink>/patients``, which starts as ``dispat``.
 
+    Lines that are cut off and malformed tuples are stored in ``<sink>/quarantine``.
+    """
+    table = f"{sink}/patients"
+    if not keyed.versions(spark, table):
+        keyed.merge(table, inc.patient_rows(dispat), "m_id", inc.latest_patients, version=0)
 
-def dump_patients_result(spark: SparkSession, root: str, sink: str) -> DataFrame:
-    (dispat,) = sources(spark, root, "dispat")
-    return inc.dump_patient_rollup(dispat, spark.read.parquet(f"{sink}/tuples"))
+    def write(batch: DataFrame, batch_id: int) -> None:
+        accepted, rejected = sqldump.parse_patients(batch)
+        rejected.write.mode("overwrite").parquet(f"{sink}/quarantine/batch_id={batch_id}")
+        keyed.merge(table, inc.patient_updates(accepted), "m_id", inc.latest_patients, version=batch_id + 1)
+
+    run_batches(read_stream(spark, source, SCHEMAS["sqldump"], files_per_batch), write, checkpoint)
+
+
+def dump_patients_result(spark: SparkSession, sink: str) -> DataFrame:
+    """The patient table as merged so far."""
+    schema = inc.latest_patients(inc.patient_rows(spark.createDataFrame([], SCHEMAS["dispat"]))).schema
+    return keyed.current(spark, f"{sink}/patients", schema).select("m_id", *inc.PATIENT_VALUES)
 
 
 def stream_dump_patients(spark: SparkSession, root: str) -> DataFrame:
-    """The patient table with the dump's tuples applied as its lines stream in."""
+    """The patient table, into which the dump's tuples are merged as its lines stream in."""
     sink, checkpoint = _paths(spark, "dump_patients")
-    run_dump_patients(spark, table_path(root, "sqldump"), sink, checkpoint)
-    return dump_patients_result(spark, root, sink)
+    (dispat,) = sources(spark, root, "dispat")
+    run_dump_patients(spark, dispat, table_path(root, "sqldump"), sink, checkpoint)
+    return dump_patients_result(spark, sink)
 
 
 # Reference SQL (DuckDB dialect): the final result of each stream equals a batch query.

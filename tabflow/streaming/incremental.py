@@ -13,8 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tabflow.functions.parsing import hours_between, utc_day
-from tabflow.operators import merge, panels, relate
-from tabflow.sources import sqldump
+from tabflow.operators import relate
 from tabflow.sources.tables import LAB_COLUMNS
 
 
@@ -86,41 +85,28 @@ def late_rollup(partials: DataFrame) -> DataFrame:
         .select("in_id", "drawn_at", "received_at", "delay_hours")
 
 
-def panel_version_partial(batch: DataFrame) -> DataFrame:
-    """The distinct panel versions of one batch, raw values, with their row counts."""
-    return panels.panel_versions(batch)
-
-
-def panel_version_rollup(partials: DataFrame) -> DataFrame:
-    """The current panel table from all versions seen so far (copies across batches collapse)."""
-    versions = partials.groupBy("in_id", "received_at").agg(
-        *[F.first(c).alias(c) for c in panels.PANEL_FIELDS], F.sum("copies").alias("copies"))
-    return panels.current_panels(versions)
-
-
-def invalid_value_partial(batch: DataFrame) -> DataFrame:
-    """Quarantine rows of one batch's invalid lab values."""
-    return panels.invalid_values(panels.panel_versions(batch))
-
-
 def feature_stream(indis_stream: DataFrame, dispat: DataFrame, rel12: DataFrame, rel11: DataFrame,
                    bio: DataFrame) -> DataFrame:
     """Arriving panel rows joined to the fixed patient, link and biopsy tables (stream-static join)."""
     return relate.feature_rows(dispat, rel12, indis_stream, rel11, bio)
 
 
-def dump_patient_partial(batch: DataFrame) -> DataFrame:
-    """Accepted patient tuples of a batch of dump lines, plus a flag row per rejected tuple."""
-    rows, rejected = sqldump.parse_patients(batch)
-    accepted = rows.select("line_no", "tuple_no", "m_id", "sex", "age", "Type",
-                           F.lit(None).cast("string").alias("reason"))
-    bad = rejected.select("line_no", "tuple_no", F.lit(None).cast("long").alias("m_id"),
-                          F.lit(None).cast("string").alias("sex"), F.lit(None).cast("string").alias("age"),
-                          F.lit(None).cast("string").alias("Type"), "reason")
-    return accepted.unionByName(bad)
+PATIENT_VALUES = ["sex", "age", "Type", "source"]
+
+
+def patient_rows(dispat: DataFrame) -> DataFrame:
+    """The patient table as rows of the merged patient table: no dump line, so any dump tuple replaces them."""
+    place = [F.lit(None).cast("long").alias(c) for c in ("line_no", "tuple_no")]
+    return dispat.select("m_id", *place, "sex", "age", "Type", F.lit("table").alias("source"))
+
+
+def patient_updates(accepted: DataFrame) -> DataFrame:
+    """Accepted dump tuples as rows of the merged patient table."""
+    place = [F.col(c).cast("long").alias(c) for c in ("line_no", "tuple_no")]
+    return accepted.where(F.col("m_id").isNotNull()).select("m_id", *place, "sex", "age", "Type", F.lit("dump").alias("source"))
 
 
-def dump_patient_rollup(dispat: DataFrame, partials: DataFrame) -> DataFrame:
-    """The patient table with every accepted dump tuple applied (latest line and tuple wins)."""
-    accepted = partials.where(F.col("reason").isNull()).dropDuplicates(["line_no", "tuple_no"])
-    return merge.upsert_latest(dispat, accepted, "m_id", ["line_no", "tuple_no"], ["sex", "age", "Type"])
+def latest_patients(rows: DataFrame) -> DataFrame:
+    """One row per patient: that of the latest dump line and tuple, else the table's."""
+    latest = rows.groupBy("m_id").agg(F.max(F.struct("line_no", "tuple_no", *PATIENT_VALUES)).alias("v"))
+    return latest.select("m_id", "v.*")

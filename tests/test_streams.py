@@ -41,7 +41,7 @@ def _write_slices(root, table, folder, slices):
     return paths
 
 
-@pytest.mark.parametrize("name", ["daily_panel_counts", "lab_null_rates", "late_panels", "lab_panels", "patient_link_counts"])
+@pytest.mark.parametrize("name", ["daily_panel_counts", "lab_null_rates", "late_panels", "patient_link_counts"])
 def test_restart_without_loss_or_double_counting(spark, sf001, name):
     table = streams.COUNTING_JOBS[name][0]
     work = tempfile.mkdtemp(prefix="stream-test-")
@@ -62,11 +62,48 @@ def test_restart_without_loss_or_double_counting(spark, sf001, name):
     assert_same_rows(streams.job_result(spark, name, sink), duck(sf001), sql)
 
 
-def test_dump_stream_matches_batch_merge(spark, sf001):
+def _run_with_stops(root, table, work, run):
+    """Stream a table in five files: two of them, then a stop, the others, and one more run without news."""
+    source = os.path.join(work, "source")
+    os.makedirs(source)
+    parts = _write_slices(root, table, source, 5)
+    for p in parts[2:]:
+        os.rename(p, os.path.join(work, os.path.basename(p)))
+    run(source, 1)
+    for p in parts[2:]:
+        os.rename(os.path.join(work, os.path.basename(p)), p)
+    run(source, 2)
+    run(source, 2)
+
+
+def test_panel_stream_restarts(spark, sf001, tmp_path):
+    sink, checkpoint = f"{tmp_path}/sink", f"{tmp_path}/checkpoint"
+    _run_with_stops(sf001, "indis", tmp_path, lambda source, files: streams.run_lab_panels(spark, source, sink, checkpoint, files))
+    assert_same_rows(streams.lab_panels_result(spark, sink), duck(sf001), panels.UPSERT_LAB_PANELS_SQL)
+    invalid = spark.read.parquet(f"{sink}/quarantine").groupBy("in_id", "received_at", "column_name", "raw_value").agg({"n_rows": "sum"})
+    assert_same_rows(invalid, duck(sf001), panels.QUARANTINE_LAB_PANELS_SQL)
+
+
+def test_dump_stream_restarts(spark, sf001, tmp_path):
     from tabflow.plans import dump
+
     want = sorted(map(tuple, dump.upsert_patients_from_dump(spark, sf001).collect()), key=repr)
-    got = sorted(map(tuple, streams.stream_dump_patients(spark, sf001).collect()), key=repr)
-    assert got == want
+    dispat = spark.read.parquet(f"{sf001}/dispat.parquet")
+    sink, checkpoint = f"{tmp_path}/sink", f"{tmp_path}/checkpoint"
+    _run_with_stops(sf001, "sqldump", tmp_path, lambda source, files: streams.run_dump_patients(spark, dispat, source, sink, checkpoint, files))
+    assert sorted(map(tuple, streams.dump_patients_result(spark, sink).collect()), key=repr) == want
+    assert spark.read.parquet(f"{sink}/quarantine").count() > 0
+
+
+def test_feature_stream_restarts(spark, sf0001, tmp_path):
+    sink, checkpoint = f"{tmp_path}/sink", f"{tmp_path}/checkpoint"
+    _run_with_stops(sf0001, "indis", tmp_path, lambda source, files: streams.run_feature_rows(spark, sf0001, source, sink, checkpoint, files))
+    assert_same_rows(spark.read.parquet(sink), duck(sf0001), prepare.FEATURE_TABLE_SQL)
+
+
+def test_single_file_on_a_store_that_only_spark_opens(spark, sf0001):
+    spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.tables.link./in", f"file://{sf0001}")
+    assert_same_rows(streams.stream_late_panels(spark, "viewfs://tables/in"), duck(sf0001), streams.STREAM_LATE_PANELS_SQL)
 
 
 def test_compaction_between_stops_and_repeated_batches(spark, sf0001, tmp_path):
