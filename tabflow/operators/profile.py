@@ -127,23 +127,28 @@ def histogram_bins(wv: DataFrame, group: str = "column_name") -> DataFrame:
         bins.alias("bins")).withColumn("width", (F.col("hi") - F.col("lo")) / F.col("bins"))
 
 
-def _edge(i: Column) -> Column:
-    return F.col("lo") + i * (F.col("hi") - F.col("lo")) / F.col("bins")
+def _edge(i: Column, lo: Column, hi: Column, bins: Column) -> Column:
+    return lo + i * (hi - lo) / bins
+
+
+def bin_of(x: Column, lo: Column, hi: Column, bins: Column) -> Column:
+    """Number of the equal-width bin that holds ``x``, by its edges, also where rounding would miss it."""
+    at = F.least(F.greatest(F.floor((x - lo) * bins / (hi - lo)).cast("int"), F.lit(0)), bins - 1)
+    at = F.when(x < _edge(at, lo, hi, bins), at - 1).otherwise(at)
+    at = F.when((x >= _edge(at + 1, lo, hi, bins)) & (at < bins - 1), at + 1).otherwise(at)
+    return F.when(x.isNotNull(), at)
 
 
 def histogram(wv: DataFrame, group: str = "column_name") -> DataFrame:
     """Counts per bin (half-open, the last holds the maximum), empty bins included."""
     b = histogram_bins(wv, group)
+    edges = [F.col(c) for c in ("lo", "hi", "bins")]
     j = wv.join(b, group)
-    raw = F.floor((F.col("x") - F.col("lo")) * F.col("bins") / (F.col("hi") - F.col("lo"))).cast("int")
-    idx = F.least(F.greatest(raw, F.lit(0)), F.col("bins") - 1)
-    idx = F.when(F.col("x") < _edge(idx), idx - 1).otherwise(idx)
-    idx = F.when((F.col("x") >= _edge(idx + 1)) & (idx < F.col("bins") - 1), idx + 1).otherwise(idx)
-    counts = j.select(group, idx.alias("bin"), "w").groupBy(group, "bin").agg(F.sum("w").cast("long").alias("count"))
+    counts = j.select(group, bin_of(F.col("x"), *edges).alias("bin"), "w").groupBy(group, "bin").agg(F.sum("w").cast("long").alias("count"))
     grid = b.select(group, "lo", "hi", "bins", F.explode(F.sequence(F.lit(0), F.col("bins") - 1)).alias("bin"))
     return grid.join(counts, [group, "bin"], "left").select(
-        group, F.col("bin").cast("int"), _edge(F.col("bin")).alias("lower"),
-        F.when(F.col("bin") == F.col("bins") - 1, F.col("hi")).otherwise(_edge(F.col("bin") + 1)).alias("upper"),
+        group, F.col("bin").cast("int"), _edge(F.col("bin"), *edges).alias("lower"),
+        F.when(F.col("bin") == F.col("bins") - 1, F.col("hi")).otherwise(_edge(F.col("bin") + 1, *edges)).alias("upper"),
         F.coalesce("count", F.lit(0)).cast("long").alias("count"))
 
 

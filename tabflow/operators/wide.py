@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabflow.operators import profile
@@ -125,7 +125,7 @@ def _chain_of(column: str) -> str | None:
 
 
 def pair_value_counts(dispat: DataFrame, chain_frames: dict[str, DataFrame], columns: list[str],
-                      parse) -> DataFrame:
+                      parse, bins: DataFrame | None = None) -> DataFrame:
     """Wide rows per ``(x_col, y_col, x, y, Type)`` for ordered pairs of distinct columns, both numbers.
 
     Each chain is reduced to per-patient counts of its value combinations; a pair within one
@@ -134,7 +134,18 @@ def pair_value_counts(dispat: DataFrame, chain_frames: dict[str, DataFrame], col
     contributes a few distinct value combinations instead of the product of its rows.
     ``parse`` turns a raw text column into a number (NULL when it is not one).  Patients are
     unique by ``m_id``, the patient table's key.
+
+    With ``bins`` (``column_name, lo, hi, bins`` as ``profile.histogram_bins`` gives them), ``x`` and
+    ``y`` are numbers of bins.  Values are binned first, so that columns with very many distinct values
+    give each patient, and the result, a bounded number of combinations.
     """
+    if bins is not None:
+        edges = {r["column_name"]: r for r in bins.where(F.col("column_name").isin(columns)).collect()}  # one row per column
+        number = parse
+
+        def parse(c: str) -> Column:
+            return profile.bin_of(number(c), *[F.lit(edges[c][e]) for e in ("lo", "hi", "bins")]) if c in edges else F.lit(None).cast("int")
+
     mult = stored_multiplicities(dispat, chain_frames)
     names = list(chain_frames)
     by_chain: dict[str | None, list[str]] = {}

@@ -15,6 +15,7 @@ from tabflow.functions.parsing import parse_number
 from tabflow.operators import profile, relate, wide
 from tabflow.plans.audit import WIDE_TABLE_SQL
 from tabflow.plans.common import sources, table_folder, write_table
+from tabflow.session import materialize
 
 NUMERIC_COLUMNS = ["age", "fibros", "activity", "got", "gpt", "alb", "tbil", "dbil", "che", "ttt",
                    "ztt", "tcho", "tp", "dur"]
@@ -105,6 +106,23 @@ def pair_counts_by_type(spark: SparkSession, root: str) -> DataFrame:
     return wide.pair_value_counts(dispat, chain_frames, PAIR_COLUMNS, parse_number)
 
 
+def pair_grid_by_type(spark: SparkSession, root: str) -> DataFrame:
+    """Joint counts of each ordered pair among age, fibros, got and gpt on the bins of their histograms, per label.
+
+    The form of ``pair_counts_by_type`` for measurements with many distinct values: its size is bounded
+    by the bins.  Returns the lower edge of each bin beside its number.
+    """
+    dispat, chain_frames = _wide_parts(spark, root)
+    wv = profile.weighted_numbers(wide.weighted_values(dispat, chain_frames, PAIR_COLUMNS), ["column_name"])
+    bins = materialize(profile.histogram_bins(wv), "bins")
+    counts = wide.pair_value_counts(dispat, chain_frames, PAIR_COLUMNS, parse_number, bins)
+    for side in "xy":
+        lower = F.col("lo") + F.col(side) * (F.col("hi") - F.col("lo")) / F.col("bins")
+        counts = counts.join(bins.withColumnRenamed("column_name", f"{side}_col"), f"{side}_col") \
+            .withColumn(f"{side}_lower", lower).drop("n", "lo", "hi", "bins", "width")
+    return counts.select("x_col", "y_col", F.col("x").alias("x_bin"), F.col("y").alias("y_bin"), "x_lower", "y_lower", "Type", "count")
+
+
 def approx_describe_numeric(spark: SparkSession, root: str) -> DataFrame:
     """Summary statistics with quartiles from summaries, for columns with very many distinct values."""
     return profile.approx_describe(profile.weighted_numbers(_weighted(spark, root, NUMERIC_COLUMNS), ["column_name"]), NUMERIC_COLUMNS)
@@ -235,6 +253,14 @@ n AS (SELECT Type, {", ".join(f"{_num(c)} AS {c}" for c in PAIR_COLUMNS)} FROM w
     f"WHERE {a} IS NOT NULL AND {b} IS NOT NULL GROUP BY {a}, {b}, Type"
     for a in PAIR_COLUMNS for b in PAIR_COLUMNS if a != b)
 
+PAIR_GRID_BY_TYPE_SQL = _BINS_SQL + f""",
+r AS (SELECT Type, {", ".join(f"{_num(c)} AS {c}" for c in PAIR_COLUMNS)} FROM w WHERE Type IS NOT NULL)
+""" + " UNION ALL ".join(
+    f"SELECT '{a}' AS x_col, '{b}' AS y_col, ex.bin AS x_bin, ey.bin AS y_bin, ex.lower AS x_lower, ey.lower AS y_lower, Type, "
+    f"count(*) AS count FROM r JOIN e ex ON ex.c = '{a}' AND {a} >= ex.lower AND ({a} < ex.upper OR (ex.bin = ex.bins - 1 AND {a} <= ex.upper)) "
+    f"JOIN e ey ON ey.c = '{b}' AND {b} >= ey.lower AND ({b} < ey.upper OR (ey.bin = ey.bins - 1 AND {b} <= ey.upper)) GROUP BY ALL"
+    for a in PAIR_COLUMNS for b in PAIR_COLUMNS if a != b)
+
 CLASS_DENSITY_CURVES_SQL = f"""
 WITH w AS (SELECT * FROM ({WIDE_TABLE_SQL}) WHERE Type IS NOT NULL),
 u AS (SELECT * FROM ({_unpivot(PAIR_COLUMNS, ', Type')}) WHERE x IS NOT NULL),

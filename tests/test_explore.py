@@ -5,9 +5,10 @@ import os
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from sql_check import assert_same_rows, duck
-from tabflow.operators import profile
+from tabflow.operators import profile, wide
 from tabflow.plans import explore
 
 CASES = [
@@ -19,6 +20,7 @@ CASES = [
     (explore.box_stats_by_type, explore.BOX_STATS_BY_TYPE_SQL),
     (explore.correlation_matrix, explore.CORRELATION_MATRIX_SQL),
     (explore.pair_counts_by_type, explore.PAIR_COUNTS_BY_TYPE_SQL),
+    (explore.pair_grid_by_type, explore.PAIR_GRID_BY_TYPE_SQL),
     (explore.class_density_curves, explore.CLASS_DENSITY_CURVES_SQL),
 ]
 
@@ -108,6 +110,34 @@ def test_fast_densities_equal_the_direct_sum(continuous, pad):
             assert density * b == pytest.approx(want, abs=1e-9)
 
 
+def test_binned_pairs_match_numpy(spark):
+    # continuous measurements, made up, in two chains; other chains are empty
+    rng, n = np.random.default_rng(6), 3000
+    age, got, fibros = rng.normal(size=n), rng.exponential(size=n), rng.normal(size=n)
+    dispat = spark.createDataFrame([(i, "L", "0", repr(float(age[i]))) for i in range(n)], "m_id long, Type string, sex string, age string")
+    columns = {chain: [*names] for chain, names in wide.CHAIN_COLUMNS.items()}
+    values = {"got": got, "fibros": fibros}
+    frames = {chain: spark.createDataFrame([(i, *[repr(float(values[c][i])) if c in values else None for c in names]) for i in range(n)],
+                                           "m_id long, " + ", ".join(f"{c} string" for c in names)) for chain, names in columns.items()}
+    names = {"age": age, "got": got, "fibros": fibros}
+    table = spark.createDataFrame([(c, float(v), 1) for c, x in names.items() for v in x], "column_name string, x double, w long")
+    edges = {r.column_name: np.linspace(r.lo, r.hi, r.bins + 1) for r in profile.histogram_bins(table).collect()}
+
+    def number(c):
+        return F.col(c).cast("double")
+
+    counts = wide.pair_value_counts(dispat, frames, list(names), number, profile.histogram_bins(table)).collect()
+    for a in names:
+        for b in names:
+            if a != b:
+                want = np.histogram2d(names[a], names[b], [edges[a], edges[b]])[0]
+                got_grid = np.zeros_like(want)
+                for r in counts:
+                    if (r.x_col, r.y_col) == (a, b):
+                        got_grid[r.x, r.y] = r["count"]
+                assert np.array_equal(got_grid, want), (a, b)
+
+
 def test_explore_job_writes_every_report(spark, sf0001):
     rows = {r.report: r.rows for r in explore.explore_patient_profile(spark, sf0001).collect()}
     assert rows["correlation_matrix"] == 196
