@@ -149,3 +149,15 @@ def test_refresh_with_an_empty_dump_and_with_new_rows(spark, sf0001, tmp_path):
     after = {r.m_id: r for r in dump.refresh_from_dump(spark, str(tmp_path / "b")).collect()}
     assert set(before) - set(after) == {gone}
     assert after[changed][1:4] == ("male", "M", 6.0) and after[changed].target == "Chronic_Hepatitis"
+
+
+@pytest.mark.parametrize("piece", [1, 7, 40, 1000])
+def test_long_lines_are_shared_among_tasks(spark, piece):
+    """Made-up lines, some damaged on purpose: cut anywhere, they give the tuples of the whole line."""
+    whole = ",".join(f"({i},'a\\\\','it\\'s ({i}), ''or'' not',NULL)" for i in range(40))
+    bodies = [whole + ");", whole + ";", whole[:-9], whole + ",(1,'open (2,3),(4,5);", whole[:300] + "'" + whole[300:] + ";",
+              "(1,(2,3),'x(4)',(5));", "nothing in brackets at all, however long", "(1,'line\nbreak \\\n (2)',3);", "('" + "long (text) " * 30 + "');", whole + ";"]
+    lines = [(i % 9, sqldump.insert_prefix("t") + b) for i, b in enumerate(bodies)]
+    dump = spark.createDataFrame(lines, "line_no long, text string")
+    got, want = (sorted(map(repr, sqldump.dump_tuples(dump, "t", p).collect())) for p in (piece, 1 << 20))
+    assert got == want and len(want) > 200
