@@ -17,9 +17,9 @@ from pyspark.sql import functions as F
 
 from tabflow.operators import panels
 from tabflow.plans.common import output_path, sources
-from tabflow.plans.panels import merge_panels
+from tabflow.plans.panels import UPSERT_LAB_PANELS_SQL, merge_panels
 from tabflow.sources import keyed, sqldump
-from tabflow.sources.tables import SCHEMAS, table_path
+from tabflow.sources.tables import LAB_COLUMNS, SCHEMAS, table_path
 from tabflow.streaming import compaction
 from tabflow.streaming import incremental as inc
 from tabflow.streaming.runner import read_stream, run_batches, run_partials, run_to_files
@@ -188,6 +188,44 @@ def stream_dump_patients(spark: SparkSession, root: str) -> DataFrame:
     return dump_patients_result(spark, sink)
 
 
+def run_patient_status(spark: SparkSession, panel_source: str, link_source: str, sink: str, checkpoint: str,
+                       files_per_batch: int | None = None) -> None:
+    """Keep ``<sink>/status`` current while panels and patient links arrive, in any order.
+
+    Both are merged into tables of their own.  Then the patients whom the batch touches, by a link or by
+    a version of a linked panel, are computed again from these, so a correction that takes a code away
+    brings back the older one.
+    """
+    inputs = {"panel": (panel_source, "indis"), "link": (link_source, "rel12")}
+    streams = [read_stream(spark, path, SCHEMAS[table], files_per_batch).select(F.struct("*").alias(name))
+               for name, (path, table) in inputs.items()]
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        new_panels, new_links = (batch.where(F.col(name).isNotNull()).select(f"{name}.*") for name in inputs)
+        current = merge_panels(f"{sink}/panels", new_panels, batch_id)
+        links = keyed.merge(f"{sink}/links", new_links.select("in_id", "m_id"), "in_id", DataFrame.distinct, batch_id)
+        touched = links.join(new_panels, "in_id", "left_semi").select("m_id").union(new_links.select("m_id"))
+        status = panels.patient_status(links.join(touched, "m_id", "left_semi"), current)
+        keyed.merge(f"{sink}/status", status.withColumn("batch", F.lit(batch_id).cast("long")), "m_id", inc.latest_status, batch_id)
+
+    run_batches(streams[0].unionByName(streams[1], allowMissingColumns=True), write, checkpoint)
+
+
+def patient_status_result(spark: SparkSession, sink: str) -> DataFrame:
+    """The patients' status as of the last batch."""
+    empty = panels.patient_status(*(spark.createDataFrame([], s) for s in (
+        SCHEMAS["rel12"], panels.current_panels(panels.panel_versions(spark.createDataFrame([], SCHEMAS["indis"]))).schema)))
+    schema = inc.latest_status(empty.withColumn("batch", F.lit(0).cast("long"))).schema
+    return keyed.current(spark, f"{sink}/status", schema).drop("batch")
+
+
+def stream_patient_status(spark: SparkSession, root: str) -> DataFrame:
+    """Each patient's latest known lab codes, kept current while panels, corrections and links stream in."""
+    sink, checkpoint = _paths(spark, "patient_status")
+    run_patient_status(spark, table_path(root, "indis"), table_path(root, "rel12"), sink, checkpoint)
+    return patient_status_result(spark, sink)
+
+
 # Reference SQL (DuckDB dialect): the final result of each stream equals a batch query.
 
 STREAM_DAILY_PANEL_COUNTS_SQL = """
@@ -216,3 +254,11 @@ SELECT DISTINCT in_id, drawn_at, received_at,
        (epoch_us(received_at) - epoch_us(drawn_at)) / 3600000000.0 AS delay_hours
 FROM indis WHERE (epoch_us(received_at) - epoch_us(drawn_at)) / 3600000000.0 > 72
 """
+
+STREAM_PATIENT_STATUS_SQL = f"""
+WITH c AS ({UPSERT_LAB_PANELS_SQL}),
+l AS (SELECT DISTINCT in_id, m_id FROM rel12)
+SELECT m_id, count(*) AS panels, max(drawn_at) AS last_drawn_at,
+       {", ".join(f"last({c} ORDER BY drawn_at, l.in_id) FILTER (WHERE {c} IS NOT NULL) AS {c}" for c in LAB_COLUMNS)}
+FROM l JOIN c ON c.in_id = l.in_id GROUP BY m_id
+"""

@@ -58,8 +58,8 @@ def merge(folder: str, rows: DataFrame, key: str, combine: Callable[[DataFrame],
           version: int | None = None, buckets: int = BUCKETS) -> DataFrame:
     """Merge rows into the table and return it.
 
-    ``combine`` makes one row per key of any rows with the table's columns, old and new alike.  A
-    stream passes the number of its batch as ``version``, so that a repeated batch is merged once.
+    ``combine`` turns any rows with the table's columns, old and new alike, into those that stay for
+    each key, mostly one.  A stream passes the number of its batch as ``version``, so that a repeated batch is merged once.
     """
     spark = rows.sparkSession
     bucket = F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int")

@@ -110,3 +110,9 @@ def latest_patients(rows: DataFrame) -> DataFrame:
     """One row per patient: that of the latest dump line and tuple, else the table's."""
     latest = rows.groupBy("m_id").agg(F.max(F.struct("line_no", "tuple_no", *PATIENT_VALUES)).alias("v"))
     return latest.select("m_id", "v.*")
+
+
+def latest_status(rows: DataFrame) -> DataFrame:
+    """One row per patient: the status that the latest batch found."""
+    values = [c for c in rows.columns if c not in ("m_id", "batch")]
+    return rows.groupBy("m_id").agg(F.max(F.struct("batch", *values)).alias("v")).select("m_id", "v.*")

@@ -1,5 +1,6 @@
 """Streams give the batch answer, in any batch sizes and across a stop and restart."""
 
+import datetime
 import os
 import shutil
 import tempfile
@@ -17,6 +18,7 @@ CASES = [
     (streams.compact_stream_partials, streams.COMPACT_STREAM_PARTIALS_SQL),
     (streams.stream_lab_panels, panels.UPSERT_LAB_PANELS_SQL),
     (streams.stream_feature_rows, prepare.FEATURE_TABLE_SQL),
+    (streams.stream_patient_status, streams.STREAM_PATIENT_STATUS_SQL),
 ]
 
 
@@ -95,6 +97,41 @@ def test_dump_stream_restarts(spark, sf001, tmp_path):
     assert spark.read.parquet(f"{sink}/quarantine").count() > 0
 
 
+@pytest.mark.parametrize("first", ["indis", "rel12"])
+def test_patient_status_with_either_stream_ahead(spark, sf0001, tmp_path, first):
+    folders = {}
+    for table in ("indis", "rel12"):
+        folders[table] = tmp_path / table
+        folders[table].mkdir()
+        parts = _write_slices(sf0001, table, str(folders[table]), 3)
+        if table != first:
+            for p in parts[1:]:
+                os.rename(p, tmp_path / f"{table}-{os.path.basename(p)}")
+    sink, checkpoint = f"{tmp_path}/sink", f"{tmp_path}/checkpoint"
+    for files in (2, 1, 1):
+        streams.run_patient_status(spark, str(folders["indis"]), str(folders["rel12"]), sink, checkpoint, files)
+        for p in tmp_path.glob("*-part-*"):
+            table, name = p.name.split("-", 1)
+            os.rename(p, folders[table] / name)
+    assert_same_rows(streams.patient_status_result(spark, sink), duck(sf0001), streams.STREAM_PATIENT_STATUS_SQL)
+
+
+def test_correction_brings_back_an_older_code(spark, tmp_path):
+    """Made-up panels: the second version of the newer one has no valid code any more."""
+    def panel(in_id, got, day, hour):
+        return (in_id, got) + (None,) * 9 + (datetime.datetime(2020, 1, day), datetime.datetime(2020, 1, day, hour), None)
+
+    schema = streams.SCHEMAS["indis"]
+    names = ["in_id", *panels.LAB_COLUMNS, "drawn_at", "received_at", "remark"]
+    source = {t: f"{tmp_path}/{t}" for t in ("indis", "rel12")}
+    spark.createDataFrame([(1, 7), (2, 7)], "in_id long, m_id long").select(*streams.SCHEMAS["rel12"].names).write.parquet(source["rel12"])
+    for rows, want in [([panel(1, "1", 1, 1), panel(2, "3", 2, 1)], 3), ([panel(2, "x", 2, 5)], 1)]:
+        frame = spark.createDataFrame([dict(zip(names, r)) for r in rows], schema)
+        frame.write.mode("append").parquet(source["indis"])
+        streams.run_patient_status(spark, source["indis"], source["rel12"], f"{tmp_path}/sink", f"{tmp_path}/checkpoint")
+        assert [(r.m_id, r.panels, r.got) for r in streams.patient_status_result(spark, f"{tmp_path}/sink").collect()] == [(7, 2, want)]
+
+
 def test_feature_stream_restarts(spark, sf0001, tmp_path):
     sink, checkpoint = f"{tmp_path}/sink", f"{tmp_path}/checkpoint"
     _run_with_stops(sf0001, "indis", tmp_path, lambda source, files: streams.run_feature_rows(spark, sf0001, source, sink, checkpoint, files))
