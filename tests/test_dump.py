@@ -1,6 +1,7 @@
 """The Spark dump parser against a hand-written reader, and on made-up lines."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from dump_reader import parse
 from tabflow.functions import parsing
@@ -152,8 +153,9 @@ def test_refresh_with_an_empty_dump_and_with_new_rows(spark, sf0001, tmp_path):
 
 
 @pytest.mark.parametrize("piece", [1, 7, 40, 1000])
-def test_long_lines_are_shared_among_tasks(spark, piece):
+def test_long_lines_are_shared_among_tasks(spark, monkeypatch, piece):
     """Made-up lines, some damaged on purpose: cut anywhere, they give the tuples of the whole line."""
+    monkeypatch.setattr(sqldump, "MOST_TASKS", 8)
     whole = ",".join(f"({i},'a\\\\','it\\'s ({i}), ''or'' not',NULL)" for i in range(40))
     bodies = [whole + ");", whole + ";", whole[:-9], whole + ",(1,'open (2,3),(4,5);", whole[:300] + "'" + whole[300:] + ";",
               "(1,(2,3),'x(4)',(5));", "nothing in brackets at all, however long", "(1,'line\nbreak \\\n (2)',3);", "('" + "long (text) " * 30 + "');", whole + ";"]
@@ -161,3 +163,11 @@ def test_long_lines_are_shared_among_tasks(spark, piece):
     dump = spark.createDataFrame(lines, "line_no long, text string")
     got, want = (sorted(map(repr, sqldump.dump_tuples(dump, "t", p).collect())) for p in (piece, 1 << 20))
     assert got == want and len(want) > 200
+
+
+def test_one_line_is_parsed_by_several_tasks(spark):
+    """A made-up line of many equal tuples."""
+    line = sqldump.insert_prefix("t") + ",".join(["(1,'a','b')"] * 5000) + ");"
+    tuples = sqldump.dump_tuples(spark.createDataFrame([(1, line)], "line_no long, text string"), "t", 4000)
+    tasks = [r["count"] for r in tuples.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(tasks) == 5000 and len(tasks) > 4 and max(tasks) < 2500
