@@ -29,6 +29,22 @@ def test_salted_joins_give_the_rows_of_plain_joins(spark, sf001):
         assert salted.exceptAll(plain).count() == 0 and plain.exceptAll(salted).count() == 0
 
 
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_heavy_keys_are_spread_and_the_rest_is_not_repeated(spark, how):
+    links = spark.createDataFrame([(i, 1) for i in range(40)] + [(i, i) for i in range(2, 9)] + [(99, None)], "in_id long, m_id long")
+    patients = spark.createDataFrame([(i, f"p{i}") for i in range(1, 7)] + [(6, "again"), (None, "none")], "m_id long, name string")
+    got = relate.salted_join(links, patients, "m_id", "in_id", how=how, heavy_rows=10)
+    want = links.join(patients, "m_id", how)
+    assert sorted(map(repr, got.collect())) == sorted(map(repr, want.collect()))
+
+
+def test_salted_joins_do_not_broadcast_the_patients(spark):
+    links, patients = spark.range(100).selectExpr("id AS in_id", "id % 7 AS m_id"), spark.range(7).withColumnRenamed("id", "m_id")
+    joined = relate.salted_join(links, patients, "m_id", "in_id")
+    plan = joined._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin [m_id" in plan
+
+
 def test_clean_patients_by_hand(spark, tmp_path):
     """Made-up tables: the kept panel, biopsy and version, imputation and recodes worked out by hand."""
     labs = ["1"] + ["0"] * 9
