@@ -1,11 +1,12 @@
 """Preparation jobs against their reference SQL on the sf0.01 tables."""
 
 import datetime
+import re
 
 import pytest
 
 from sql_check import assert_same_rows, duck
-from tabflow.operators import relate
+from tabflow.operators import clean, relate
 from tabflow.plans import prepare
 from tabflow.sources.tables import SCHEMAS, read_tables
 
@@ -45,6 +46,13 @@ def test_salted_joins_do_not_broadcast_the_patients(spark):
     assert "SortMergeJoin [m_id" in plan
 
 
+def test_panel_ids_are_not_broadcast(spark, sf0001):
+    names = ["dispat", "rel12", "indis", "rel11", "bio"]
+    t = read_tables(spark, sf0001, names)
+    plan = clean.first_details(*[t[n] for n in names])._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"SortMergeJoin \[in_id#\d+L\], \[in_id#\d+L\], LeftSemi", plan)
+
+
 def test_clean_patients_by_hand(spark, tmp_path):
     """Made-up tables: the kept panel, biopsy and version, imputation and recodes worked out by hand."""
     labs = ["1"] + ["0"] * 9
