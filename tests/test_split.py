@@ -72,3 +72,22 @@ def test_split_laws(spark, rows, partitions):
         assert train.get(c, 0) == n * 4 // 5
     again = exact_split(df.repartition(partitions + 1), "cls", 0.8, 7).collect()
     assert sorted(map(tuple, again), key=repr) == sorted(map(tuple, out), key=repr)
+
+
+def test_split_looks_up_one_row_per_class(spark):
+    rows = spark.range(3000).selectExpr("id", "CAST(id % 3 AS STRING) AS cls")
+    out = exact_split(rows, "cls", 0.8, 42)
+    folders = {f.rsplit("/", 1)[0] for f in out.inputFiles()}
+    *small, largest = sorted(spark.read.parquet(f).count() for f in folders)
+    assert largest == 3000 and sum(small) < 20
+    assert out.where("split = 'train'").count() == 2400
+
+
+def test_all_plain_numbers_agrees_with_each_number(spark):
+    from tabflow.functions.parsing import all_plain_numbers, parse_number
+
+    texts = ["1", " -2.5 ", "1|2", "|", "", "x", "3\n", None]
+    rows = spark.createDataFrame([(a, b) for a in texts for b in texts], "a string, b string").where("a IS NOT NULL AND b IS NOT NULL")
+    each = parse_number("a").isNotNull() & parse_number("b").isNotNull()
+    assert rows.where(each).count() == 4
+    assert rows.where(each != all_plain_numbers(["a", "b"])).count() == 0
